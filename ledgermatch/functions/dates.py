@@ -14,18 +14,18 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_gl_value_date(text: Column) -> Column:
     """Ledger value date: ``YYYY-MM-DD`` or ``DD/MM/YYYY``, a real date, else null."""
     return F.coalesce(
-        F.when(text.rlike(_ISO), F.try_to_date(text, F.lit("yyyy-MM-dd"))),
-        F.when(text.rlike(_DMY), F.try_to_date(text, F.lit("dd/MM/yyyy"))),
+        F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd")),
+        F.when(text.rlike(_DMY), F.try_to_date(text, "dd/MM/yyyy")),
     )
 
 
 def parse_swift_value_date(text: Column) -> Column:
     """Statement value date: ``YYYY-MM-DD`` or ``YYMMDD`` (meaning 20YY), else null."""
     return F.coalesce(
-        F.when(text.rlike(_ISO), F.try_to_date(text, F.lit("yyyy-MM-dd"))),
+        F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd")),
         F.when(
             text.rlike(_YYMMDD),
-            F.try_to_date(F.concat(F.lit("20"), text), F.lit("yyyyMMdd")),
+            F.try_to_date(F.concat(F.lit("20"), text), "yyyyMMdd"),
         ),
     )
 
