@@ -45,6 +45,8 @@ def _inline(text: str, parts: dict[str, str]) -> str:
     while lines and lines[0].lstrip().startswith("--"):
         lines.pop(0)
     body = "\n".join(lines)
+    if body.upper().startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body[len('WITH RECURSIVE'):].lstrip()}"
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
