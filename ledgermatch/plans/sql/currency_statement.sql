@@ -11,7 +11,8 @@ WITH items AS (
 kept AS (SELECT * FROM items WHERE account IS NOT NULL),
 names AS (
     SELECT account, account_name FROM (
-        SELECT account, account_name, row_number() OVER (PARTITION BY account ORDER BY so, feed_file_name, line_no) AS rn
+        SELECT account, account_name, row_number() OVER (PARTITION BY account
+                                      ORDER BY so, feed_file_name, line_no, account_name NULLS FIRST) AS rn
         FROM kept) t WHERE rn = 1
 ),
 totals AS (
