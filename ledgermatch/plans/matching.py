@@ -20,7 +20,7 @@ from ledgermatch.operators.strict import (
     scope_swift,
     strict_pairs,
 )
-from ledgermatch.session import new_run_dir
+from ledgermatch.session import new_run_dir, stage
 from ledgermatch.sources import sinks, tables
 
 CASCADE_COLUMNS = (
@@ -466,3 +466,21 @@ def enriched_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'enriched_feed_lines')}/enriched"
     sinks.write_table(enriched_lines(gl, swift, amap), path)
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+
+
+# ---------------------------------------------------------------- suggestions
+
+
+def suggest_counterparts_for_breaks(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """For each open ledger break, the best-scoring open statement lines of its
+    account, with the features that agree. Weights are learned from the
+    cascade's own matches."""
+    from ledgermatch.operators import suggest
+
+    labelled = _value_date(cascade_labels(spark, data_dir)).withColumnRenamed("value_date_parsed", "value_day")
+    labelled = labelled.drop("value_date")
+    # Written once: learning reads the lines in several small aggregates.
+    lines = stage(suggest.lines_for_scoring(labelled), "suggest", "lines")
+    weights = suggest.learn_weights(lines)
+    breaks = lines.where(F.col("matching_rule") == UNMATCHED)
+    return suggest.score_candidates(suggest.candidates(breaks), weights, top)
