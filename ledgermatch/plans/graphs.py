@@ -45,5 +45,5 @@ def match_groups_of(pairs: DataFrame) -> DataFrame:
 def match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ledger and statement lines into connected sets linked by strict pairs."""
     gl, swift, amap = tables.gl_entries(spark, data_dir), tables.swift_lines(spark, data_dir), tables.account_map(spark, data_dir)
-    gl_in, swift_in, _, _ = matching.strict_inputs(gl, swift, amap)
+    gl_in, swift_in = matching.staged_strict_inputs(gl, swift, amap)
     return match_groups_of(matching.pairs_of(gl_in, swift_in))

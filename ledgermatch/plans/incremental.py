@@ -75,8 +75,7 @@ def upsert_run(spark: SparkSession, data_dir: str, table: str, landed_by: dt.dat
 
 
 DEFAULT_RUNS = (
-    dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc),
     None,
 )
 

@@ -293,8 +293,28 @@ def strict_inputs(gl: DataFrame, swift: DataFrame, account_map: DataFrame):
     return scope_gl(gl_p.rows), scope_swift(swift_p.rows), gl_p, swift_p
 
 
-def strict_labels(gl: DataFrame, swift: DataFrame, account_map: DataFrame) -> DataFrame:
+STRICT_GL_COLUMNS = (
+    "feed_file_name", "line_no", "loaded_at", "account_number", "account_currency", "dr_cr", "dc_amount",
+    "cash_amt", "trans_num", "external_tx_num", "entity_currency",
+)
+STRICT_SWIFT_COLUMNS = (
+    "feed_file_name", "line_no", "loaded_at", "account_number", "account_currency", "dr_cr", "dc_amount",
+    "amount", "transation_reference", "institution_reference", "nostro_account",
+)
+
+
+def staged_strict_inputs(gl: DataFrame, swift: DataFrame, account_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The in-scope rows of both sides, narrowed and written once: every rule's
+    join and anti-join reads them instead of re-reading and re-preparing the feeds."""
     gl_in, swift_in, _, _ = strict_inputs(gl, swift, account_map)
+    return (
+        stage(gl_in.select(*STRICT_GL_COLUMNS), "strict", "gl_in_scope"),
+        stage(swift_in.select(*STRICT_SWIFT_COLUMNS), "strict", "swift_in_scope"),
+    )
+
+
+def strict_labels(gl: DataFrame, swift: DataFrame, account_map: DataFrame) -> DataFrame:
+    gl_in, swift_in = staged_strict_inputs(gl, swift, account_map)
     return label_strict(gl_in, swift_in, list(STRICT_COLUMNS[1:-1]))
 
 
@@ -302,15 +322,15 @@ def run_reconcile_strict(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """Load the three inputs as text, label, and replace ``gl_with_status`` and
     ``swift_with_status``; quarantined rows go to ``<out_dir>/quarantine``."""
     gl, swift, amap = _inputs(spark, data_dir)
-    text = "string"
-    gl = gl.select(*[F.col(c).cast(text) if c not in ("line_no", "loaded_at") else F.col(c) for c in gl.columns])
-    swift = swift.select(
-        *[F.col(c).cast(text) if c not in ("line_no", "loaded_at") else F.col(c) for c in swift.columns]
-    )
-    amap = amap.select(*[F.col(c).cast(text) for c in tables.ACCOUNT_MAP_COLUMNS])
-    labelled = strict_labels(gl, swift, amap)
-    sinks.replace_table(labelled.where(F.col("side") == SIDE_GL), "gl_with_status", f"{out_dir}/gl_with_status")
-    sinks.replace_table(labelled.where(F.col("side") == SIDE_SWIFT), "swift_with_status", f"{out_dir}/swift_with_status")
+    landing = ("line_no", "loaded_at")
+    gl = gl.select(*[F.col(c) if c in landing else F.col(c).cast("string") for c in gl.columns])
+    swift = swift.select(*[F.col(c) if c in landing else F.col(c).cast("string") for c in swift.columns])
+    amap = amap.select(*[F.col(c).cast("string") for c in tables.ACCOUNT_MAP_COLUMNS])
+    labelled = f"{out_dir}/labelled"
+    strict_labels(gl, swift, amap).write.mode("overwrite").partitionBy("side").parquet(labelled)
+    for side, name in ((SIDE_GL, "gl_with_status"), (SIDE_SWIFT, "swift_with_status")):
+        rows = spark.read.parquet(f"{labelled}/side={side}").withColumn("side", F.lit(side))
+        sinks.replace_table(rows.select(*STRICT_COLUMNS), name, f"{out_dir}/{name}")
     _, _, gl_p, swift_p = strict_inputs(gl, swift, amap)
     quarantine = gl_p.quarantine.select(
         F.lit(SIDE_GL).alias("side"), "feed_file_name", "line_no", F.col("cash_amt").alias("amount_text"), "reason"
@@ -365,7 +385,7 @@ def pairs_of(gl_in: DataFrame, swift_in: DataFrame) -> DataFrame:
 def strict_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger/statement pair the strict matcher pairs, with the rules that hold."""
     gl, swift, amap = _inputs(spark, data_dir)
-    gl_in, swift_in, _, _ = strict_inputs(gl, swift, amap)
+    gl_in, swift_in = staged_strict_inputs(gl, swift, amap)
     return pairs_of(gl_in, swift_in).select(*PAIR_COLUMNS)
 
 

@@ -60,3 +60,24 @@ def stage(df: DataFrame, job: str, name: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, job)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a large run, sized from the bytes the jobs read.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    (adaptive execution coalesces them when a stage is smaller, and splits
+    skewed join partitions); scans read splits of the same size; streaming
+    state lives in RocksDB so de-duplication state can exceed memory.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
