@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch import SIDE_GL, SIDE_SWIFT
-from ledgermatch.functions import amount_is_bad, amount_is_missing, parse_amount
+from ledgermatch import SIDE_GL
+from ledgermatch.functions import amount_is_bad
 from ledgermatch.functions.dates import utc_date
 from ledgermatch.sources.tables import LINE_KEY, distinct_lines
 

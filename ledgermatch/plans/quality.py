@@ -70,7 +70,7 @@ def _currency_sets(account_map: DataFrame) -> DataFrame:
     )
 
 
-def validation_problems(lines: DataFrame, gl: DataFrame, account_map: DataFrame) -> DataFrame:
+def validation_problems(lines: DataFrame, account_map: DataFrame) -> DataFrame:
     """One row per distinct line with at least one problem, codes sorted."""
     one = tables.distinct_lines(lines)
     flagged = _mapped_flag(one, account_map)
@@ -99,11 +99,9 @@ def validation_problems(lines: DataFrame, gl: DataFrame, account_map: DataFrame)
 def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed line that breaks a load rule, with every problem code; written to a
     quarantine table and returned."""
-    gl = tables.gl_entries(spark, data_dir)
-    lines = tables.feed_lines(gl, tables.swift_lines(spark, data_dir))
-    # The statement side's currency column in the line shape is not its
-    # ledger currency; only ledger lines are tested for currency.
-    problems = validation_problems(lines, gl, tables.account_map(spark, data_dir))
+    # Only ledger lines are tested for currency: the statement line shape
+    # carries a balance currency, not a booked one.
+    problems = validation_problems(_lines(spark, data_dir), tables.account_map(spark, data_dir))
     path = f"{new_run_dir(spark, 'validate_feed_rows')}/quarantine"
     sinks.write_table(problems, path)
     return spark.read.parquet(path)

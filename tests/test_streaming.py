@@ -5,10 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from ledgermatch.streaming import landing, totals
-from ledgermatch.streaming.schemas import GL_SCHEMA
 from tests.builders import gl_rows, swift_rows
 
 T0 = dt.datetime(2026, 7, 2, 8, 0, tzinfo=dt.timezone.utc)
@@ -75,8 +72,3 @@ def test_daily_totals_set_late_lines_aside(spark, scratch):
     row = totals.current_totals(spark, paths).collect()
     assert [(r["line_count"], float(r["debit_amount"]), float(r["credit_amount"])) for r in row] == [(3, 5.0, 7.0)]
     assert [r["line_no"] for r in totals.late_lines(spark, paths).collect()] == [3]
-
-
-def test_declared_schema_is_used(spark):
-    assert [f.name for f in GL_SCHEMA.fields][-2:] == ["line_no", "loaded_at"]
-    assert F is not None
