@@ -1,11 +1,17 @@
 """A match-status table kept current across runs.
 
-Each run labels all feed lines landed so far with the rule cascade (labels of
-old lines can change when new lines arrive: a line may move to an earlier
-rule, which can in turn leave its former counterpart unmatched), merges the
-labels into the table by key, and commits a new version. A version is
-visible only once its commit record is written, so a run stopped part-way
-leaves the previous version in force and the next run redoes the work.
+Each run merges cascade labels for all feed lines landed so far into the
+table by key and commits a new version; a version is visible only once its
+commit record is written, so a run stopped part-way leaves the previous
+version in force and the next run redoes the work.
+
+Labels of old lines can change when new lines arrive (a line may move to an
+earlier rule, which can leave its former counterpart unmatched), but only
+within one (absolute amount, mapped currency) group: every reference rule
+requires both to be equal, so lines of different groups never affect each
+other. A run therefore relabels just the groups its new lines touch, plus
+the new lines themselves, and keeps every other row of the table as it is.
+With rules that do not all share those terms, every line is relabelled.
 """
 
 from __future__ import annotations
@@ -16,12 +22,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.operators import prepare
+from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule, label_cascade
 from ledgermatch.plans import matching
-from ledgermatch.session import new_run_dir
+from ledgermatch.session import broadcast_if_small, new_run_dir
 from ledgermatch.sources import tables
 
 STATUS_KEY = ("side", "feed_file_name", "line_no", "account_number")
 STATUS_COLUMNS = (*STATUS_KEY, "account_currency", "dr_cr", "dc_amount", "matching_rule")
+GROUP = ("dc_amount", "account_currency")
 
 
 def _committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -39,39 +48,85 @@ def current_status(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/v={versions[-1]}")
 
 
-def merge_status(spark: SparkSession, table: str, labels: DataFrame) -> int:
-    """Merge ``labels`` (one run's full labelling) into the table; returns the new version.
+def _key_match(left: DataFrame, right: DataFrame) -> F.Column:
+    cond = None
+    for k in STATUS_KEY:
+        term = left[k].eqNullSafe(right[k])
+        cond = term if cond is None else cond & term
+    return cond
 
-    Keys present in the labels take the new values; keys only in the table are
-    kept. The key treats a null account number as a value.
-    """
-    fresh = labels.select(*STATUS_COLUMNS).dropDuplicates(list(STATUS_KEY))
-    current = current_status(spark, table)
-    if current is None:
-        merged = fresh
-    else:
-        cond = None
-        for k in STATUS_KEY:
-            term = current[k].eqNullSafe(fresh[k])
-            cond = term if cond is None else cond & term
-        kept = current.join(fresh, cond, "left_anti")
-        merged = kept.unionByName(fresh)
+
+def _commit(spark: SparkSession, table: str, rows: DataFrame) -> int:
     versions = _committed_versions(spark, table)
     version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
+    rows.write.mode("overwrite").parquet(f"{table}/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table}/_commits")
     return version
 
 
-def upsert_run(spark: SparkSession, data_dir: str, table: str, landed_by: dt.datetime | None = None) -> int:
-    """One run: label the lines landed by ``landed_by`` (all when None) and merge."""
+def merge_status(spark: SparkSession, table: str, labels: DataFrame) -> int:
+    """Merge ``labels`` into the table by key (null account numbers are values):
+    keys present in ``labels`` take its values, other keys are kept."""
+    fresh = labels.select(*STATUS_COLUMNS).dropDuplicates(list(STATUS_KEY))
+    current = current_status(spark, table)
+    merged = fresh if current is None else current.join(fresh, _key_match(current, fresh), "left_anti").unionByName(fresh)
+    return _commit(spark, table, merged)
+
+
+def _groups_are_shared(rules: Sequence[MatchRule]) -> bool:
+    return all(
+        all(g in rule.gl_columns and g in rule.swift_columns
+            and rule.gl_columns.index(g) == rule.swift_columns.index(g) for g in GROUP)
+        for rule in rules
+    )
+
+
+def upsert_run(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    landed_by: dt.datetime | None = None,
+    rules: Sequence[MatchRule] = DEFAULT_RULES,
+) -> int:
+    """One run over the lines landed by ``landed_by`` (all when None)."""
     gl, swift, amap = tables.gl_entries(spark, data_dir), tables.swift_lines(spark, data_dir), tables.account_map(spark, data_dir)
     if landed_by is not None:
         bound = F.lit(landed_by)
         gl = gl.where(F.col("loaded_at") <= bound)
         swift = swift.where(F.col("loaded_at") <= bound)
-    labels = matching.cascade_rows(gl, swift, amap).select(*STATUS_COLUMNS)
-    return merge_status(spark, table, labels)
+    gl_rows = prepare.cascade_gl(gl, amap).rows
+    swift_rows = prepare.cascade_swift(swift, amap)
+    current = current_status(spark, table)
+    if current is not None and _groups_are_shared(rules):
+        both = gl_rows.select(F.lit("NOSTRO_GL").alias("side"), *STATUS_KEY[1:], *GROUP).unionByName(
+            swift_rows.select(F.lit("NOSTRO_SWIFT").alias("side"), *STATUS_KEY[1:], *GROUP)
+        )
+        new = both.join(current, _key_match(both, current), "left_anti")
+        touched = broadcast_if_small(
+            new.where(F.col("dc_amount").isNotNull() & F.col("account_currency").isNotNull())
+            .select(*[F.col(c).alias(f"_t_{c}") for c in GROUP]).distinct()
+        )
+        new_keys = new.select(*[F.col(k).alias(f"_n_{k}") for k in STATUS_KEY]).withColumn("_new", F.lit(True))
+
+        def affected(rows: DataFrame, side: str) -> DataFrame:
+            in_group = rows.join(
+                touched, [rows[c] == touched[f"_t_{c}"] for c in GROUP], "left"
+            ).withColumn("_touched", F.col(f"_t_{GROUP[0]}").isNotNull()).drop(*[f"_t_{c}" for c in GROUP])
+            keyed = in_group.withColumn("side", F.lit(side))
+            cond = None
+            for k in STATUS_KEY:
+                term = keyed[k].eqNullSafe(new_keys[f"_n_{k}"])
+                cond = term if cond is None else cond & term
+            flagged = keyed.join(new_keys, cond, "left").drop(*[f"_n_{k}" for k in STATUS_KEY])
+            return flagged.where(F.col("_touched") | F.coalesce(F.col("_new"), F.lit(False))).drop(
+                "_touched", "_new", "side"
+            )
+
+        labels = label_cascade(affected(gl_rows, "NOSTRO_GL"), affected(swift_rows, "NOSTRO_SWIFT"), rules,
+                               carry=matching.CASCADE_CARRY)
+    else:
+        labels = label_cascade(gl_rows, swift_rows, rules, carry=matching.CASCADE_CARRY)
+    return merge_status(spark, table, labels.select(*STATUS_COLUMNS))
 
 
 DEFAULT_RUNS = (
