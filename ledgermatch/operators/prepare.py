@@ -37,9 +37,15 @@ def _split(df: DataFrame, text_col: str) -> Prepared:
 
 
 def _with_amounts(df: DataFrame, text_col: str, three_way: bool) -> DataFrame:
-    amount = parse_amount(F.col(text_col))
+    # Parsed once into a column: the pattern match and cast are the costliest
+    # per-row work here, and both outputs derive from the parsed value.
     classify = dr_cr_three_way if three_way else dr_cr_two_way
-    return df.withColumn("dr_cr", classify(amount)).withColumn("dc_amount", F.abs(amount))
+    parsed = df.withColumn("_amount", parse_amount(F.col(text_col)))
+    return (
+        parsed.withColumn("dr_cr", classify(F.col("_amount")))
+        .withColumn("dc_amount", F.abs(F.col("_amount")))
+        .drop("_amount")
+    )
 
 
 def cascade_gl(gl: DataFrame, account_map: DataFrame) -> Prepared:
