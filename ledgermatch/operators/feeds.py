@@ -131,6 +131,7 @@ def heavy_keys(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     one = distinct_lines(lines).where(F.col("account_key").isNotNull())
     totals_all = distinct_lines(lines).groupBy("side").agg(F.count(F.lit(1)).alias("_total"))
     per_key = one.groupBy("side", "account_key").agg(F.count(F.lit(1)).alias("line_count"))
+    # One total per side: at most two rows, whatever the input size.
     return (
         per_key.join(F.broadcast(totals_all), "side")
         .withColumn("share", F.col("line_count") / F.col("_total"))

@@ -22,9 +22,11 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.session import broadcast_if_small
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -140,10 +142,12 @@ def ledger_rows(rows: DataFrame, headings: dict[str, str] = LEDGER_HEADINGS) ->
     """Typed consolidated-ledger rows from workbook rows: the first row of each sheet
     holds the headings, the rest are data. Unknown headings are ignored and
     missing ones come out null."""
-    first = Window.partitionBy("path", "sheet")
-    marked = rows.withColumn("_head", F.min("row_no").over(first))
-    heads = marked.where(F.col("row_no") == F.col("_head")).select("path", "sheet", F.col("cells").alias("_names"))
-    data = marked.where(F.col("row_no") > F.col("_head")).join(heads, ["path", "sheet"])
+    # The heading row of each sheet: one aggregate row per sheet (combined
+    # map-side), so a long sheet never lands in one task.
+    heads = rows.groupBy("path", "sheet").agg(
+        F.min_by("cells", "row_no").alias("_names"), F.min("row_no").alias("_head")
+    )
+    data = rows.join(broadcast_if_small(heads), ["path", "sheet"]).where(F.col("row_no") > F.col("_head"))
     n = F.least(F.size("_names"), F.size("cells"))
     by_name = F.map_from_arrays(F.slice("_names", 1, n), F.slice("cells", 1, n))
     typed = {
