@@ -72,3 +72,29 @@ def test_daily_totals_set_late_lines_aside(spark, scratch):
     row = totals.current_totals(spark, paths).collect()
     assert [(r["line_count"], float(r["debit_amount"]), float(r["credit_amount"])) for r in row] == [(3, 5.0, 7.0)]
     assert [r["line_no"] for r in totals.late_lines(spark, paths).collect()] == [3]
+
+
+def test_strict_pairing_across_batches_respects_the_window(spark, scratch):
+    from ledgermatch.streaming import pairing
+    from tests.builders import mapping_rows
+
+    source = os.path.join(scratch, "landing")
+    paths = landing.LandingPaths(os.path.join(scratch, "out"))
+    amap = mapping_rows(spark, [{"sierra_account_numbers": "E1", "account_number": "001", "account_currency": "USD"}])
+    t0 = dt.datetime(2026, 7, 1, 9, 0, tzinfo=dt.timezone.utc)
+    _write(gl_rows(spark, [{"feed_file_name": "G1", "line_no": 1, "entity_id": "E1", "entity_currency": "USD",
+                            "trans_num": "T1", "cash_amt": "5.00", "loaded_at": t0}]), source, "gl_1")
+    _write(swift_rows(spark, []), source, "sw_0")
+    landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths, max_files=1))
+    near = swift_rows(spark, [{"feed_file_name": "S1", "line_no": 1, "nostro_account": "001", "transation_reference": "T1",
+                               "amount": "5.00", "loaded_at": t0 + dt.timedelta(days=2)}])
+    far = swift_rows(spark, [{"feed_file_name": "S2", "line_no": 1, "nostro_account": "001", "transation_reference": "T1",
+                              "amount": "5.00", "loaded_at": t0 + dt.timedelta(days=4)}])
+    _write(near, source, "sw_1")
+    landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths, max_files=1))
+    _write(far, source, "sw_2")
+    landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths, max_files=1))
+    # A restart with nothing new emits nothing again.
+    landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths, max_files=1))
+    got = [(r["gl_feed_file_name"], r["swift_feed_file_name"], r["rule_1"]) for r in pairing.emitted_pairs(spark, paths).collect()]
+    assert got == [("G1", "S1", True)]
