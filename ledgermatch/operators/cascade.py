@@ -48,7 +48,7 @@ class MatchRule:
             raise ValueError(f"rule {self.name!r} needs the same, non-zero number of columns per side")
 
 
-# The three reference rules, in priority order. Each pairs a ledger reference
+# The three standard matching rules, in priority order. Each pairs a ledger reference
 # with a statement reference and also requires equal absolute amount and equal
 # mapped account currency.
 DEFAULT_RULES: tuple[MatchRule, ...] = (

@@ -3,7 +3,7 @@
 A ledger row and a statement row pair when the ledger's mapped account number
 equals the statement's ``nostro_account``, the raw amount texts are equal,
 the ledger's own currency equals the statement's mapped currency, and any of
-the three reference rules holds. Each side then gives one ``Matched`` row per
+the three standard matching rules holds. Each side then gives one ``Matched`` row per
 pair its row is in, or one ``Unmatched`` row.
 
 Plan shape: the three rules share the account, amount-text and currency
@@ -25,7 +25,7 @@ MATCHED = "Matched"
 UNMATCHED = "Unmatched"
 SCOPE_CURRENCY = "USD"
 
-# (ledger reference, statement reference) of the three reference rules, in order.
+# (ledger reference, statement reference) of the three standard matching rules, in order.
 REFERENCE_PAIRS = (
     ("trans_num", "transation_reference"),
     ("external_tx_num", "institution_reference"),

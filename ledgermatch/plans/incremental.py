@@ -7,7 +7,7 @@ version in force and the next run redoes the work.
 
 Labels of old lines can change when new lines arrive (a line may move to an
 earlier rule, which can leave its former counterpart unmatched), but only
-within one (absolute amount, mapped currency) group: every reference rule
+within one (absolute amount, mapped currency) group: every standard matching rule
 requires both to be equal, so lines of different groups never affect each
 other. A run therefore relabels just the groups its new lines touch, plus
 the new lines themselves, and keeps every other row of the table as it is.

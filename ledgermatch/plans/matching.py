@@ -141,7 +141,7 @@ def reconcile_cascade_custom_rules(
     """The cascade with a caller-supplied ordered rule list.
 
     Rules naming a column either side lacks are skipped with a warning. The
-    default list is the three reference rules plus a value-date rule that the
+    default list is the three standard matching rules plus a value-date rule that the
     statement side cannot satisfy (it has no ``val_settle_date``), so it is
     reported and skipped.
     """

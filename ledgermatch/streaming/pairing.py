@@ -2,7 +2,7 @@
 
 Both feeds are read as streams, prepared as for the batch strict matcher
 (one mapping row per key from the static mapping, amount-text quarantine,
-USD scope) and joined stream to stream. Each of the three reference rules is
+USD scope) and joined stream to stream. Each of the three standard matching rules is
 one equi-join on all of its terms plus an arrival-time bound
 (``|gl.loaded_at - swift.loaded_at| <= window``); rule ``r`` keeps only pairs
 no earlier rule covers, so each pair is emitted once. Watermarks on
