@@ -72,3 +72,15 @@ def test_mapping_is_broadcast_after_its_size_is_checked(spark, data_root):
 
     plan = _plan(enrich_all(gl, amap, "entity_id", GL_MAP_KEY))
     assert "BroadcastHashJoin" in plan
+
+
+def test_core_jobs_stay_in_the_jvm(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for df in (
+        matching.cascade_labels(spark, folder),
+        matching.strict_match_pairs(spark, folder),
+        reports.account_currency_summary(spark, folder),
+        reports.oldest_open_items(spark, folder),
+    ):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan

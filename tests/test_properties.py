@@ -85,3 +85,21 @@ def test_strict_pairs_equal_brute_force(spark, gl, sw):
                 want[(i, j, *rules)] += 1
     assert got == want
     assert len(REFERENCE_PAIRS) == 3 and len(SHARED_TERMS) == 3
+
+
+def test_cascade_labels_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from ledgermatch.plans import matching
+
+    folder = os.path.join(data_root, "odd")
+    cols = ["side", "feed_file_name", "line_no", "account_number", "matching_rule"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = Counter(tuple(r) for r in matching.cascade_labels(spark, folder).select(*cols).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = Counter(tuple(r) for r in matching.cascade_labels(spark, folder).select(*cols).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
