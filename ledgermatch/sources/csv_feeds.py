@@ -109,6 +109,17 @@ def read_text(spark: SparkSession, path: str, headings: Sequence[tuple[str, str]
     )
 
 
+def check_well_formed(df: DataFrame) -> DataFrame:
+    """Fail if any line of a fail-fast text read is malformed, and return ``df``.
+
+    A fail-fast read reports a malformed line only when a query reads it;
+    this validates a load up front with one pass that parses every column
+    and keeps nothing.
+    """
+    df.select(*[F.col(c) for c in df.columns]).write.format("noop").mode("overwrite").save()
+    return df
+
+
 def with_landing_columns(df: DataFrame) -> DataFrame:
     """Adds ``line_no`` (1-based position in its file, scan order) and ``loaded_at``
     (the file's modification time). The file's own name column is kept."""

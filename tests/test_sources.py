@@ -58,3 +58,15 @@ def test_workbook_round_trip(spark, scratch):
     ]
     typed = workbooks.ledger_rows(read).where(F.col("sheet") == "NOSTRO_GL").orderBy("row_no").collect()
     assert [(r["gl_number"], str(r["dc_amount"]), r["gl_name"]) for r in typed] == [("A", "1.50", "x & y"), (None, "2.00", "<z>")]
+
+
+def test_malformed_line_fails_the_check(spark, scratch):
+    folder = os.path.join(scratch, "bad_csv")
+    os.makedirs(folder)
+    header = ",".join(f'"{d}"' for d, _ in csv_feeds.MAPPING_HEADINGS)
+    # Made-up mapping file whose second line has too few fields.
+    with open(os.path.join(folder, "map.csv"), "w") as out:
+        out.write(header + "\n" + ",".join(["x"] * len(csv_feeds.MAPPING_HEADINGS)) + "\n" + "a,b\n")
+    df = csv_feeds.read_mapping(spark, folder)
+    with pytest.raises(Exception):
+        csv_feeds.check_well_formed(df)
