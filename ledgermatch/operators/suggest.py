@@ -15,10 +15,12 @@ pairs: a matched key group with ``g`` ledger and ``s`` statement lines holds
 ``g_dr * s_dr + g_cr * s_cr``, and those within ``d`` days are counted by
 joining per-day counts with per-day counts shifted by ``-d .. d``.
 
-Candidates come from two blocking joins on the account: the same absolute
-amount, or the same identifying reference (after trimming and upper-casing,
-carried by one line of the side on that account; references such as
-placeholders carried by many lines identify nothing and are not used).
+Candidates come from blocking keys on the account: the same absolute amount,
+the same amount and value date, or the same reference (trimmed and
+upper-cased). A key value proposes a pair only when it singles out one open
+line on each side; values carried by several lines, such as placeholder
+references or a round amount booked many times, identify nothing, so no
+block pairs all lines that share them.
 """
 
 from __future__ import annotations
@@ -150,41 +152,72 @@ def _count_pairs(population: DataFrame, keys: list[str]) -> float:
     return float(_pair_totals(gl, sw, keys).first()["_pairs"] or 0)
 
 
+LINE = ("feed_file_name", "line_no")
+
+# Blocking keys. A key value proposes a pair only when it picks out exactly
+# one open line on each side of the account, so every key value yields at
+# most one pair and no block ever pairs all lines that share a common value.
+BLOCKS = (
+    ("account_number", "dc_amount"),
+    ("account_number", "dc_amount", "value_day"),
+    ("account_number", "ref"),
+)
+
+
+def _alone(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Per key value, the one line carrying it, where exactly one line does.
+
+    An aggregate (combined map-side), so a value shared by many lines costs
+    one partial row per task.
+    """
+    present = lines
+    for k in key:
+        present = present.where(F.col(k).isNotNull())
+    return (
+        present.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*LINE)).alias("_line"))
+        .where(F.col("_n") == 1)
+        .select(*key, "_line")
+    )
+
+
 def candidates(breaks: DataFrame) -> DataFrame:
-    """Open ledger x open statement pairs sharing the account and either the
-    amount or an identifying reference, each pair once."""
-    line = ["feed_file_name", "line_no"]
-    gl = breaks.where(F.col("side") == SIDE_GL)
-    sw = breaks.where(F.col("side") == SIDE_SWIFT)
+    """Open ledger x open statement pairs on one account that some blocking key
+    value singles out on both sides; each pair once."""
+    # One row per line and account: copies of a line are the same line.
+    lines = breaks.dropDuplicates(["side", *LINE, "account_number"])
+    with_refs = lines.select(
+        "*", F.explode(F.array_distinct(F.array("ref_a", "ref_b"))).alias("ref")
+    )
+    pairs = None
+    for key in BLOCKS:
+        source = with_refs if "ref" in key else lines
+        gl = _alone(source.where(F.col("side") == SIDE_GL), key).withColumnRenamed("_line", "_g")
+        sw = _alone(source.where(F.col("side") == SIDE_SWIFT), key).withColumnRenamed("_line", "_s")
+        found = gl.join(sw, list(key)).select(
+            "account_number",
+            F.col("_g.feed_file_name").alias("g_feed_file_name"),
+            F.col("_g.line_no").alias("g_line_no"),
+            F.col("_s.feed_file_name").alias("s_feed_file_name"),
+            F.col("_s.line_no").alias("s_line_no"),
+        )
+        pairs = found if pairs is None else pairs.unionByName(found)
+    pairs = pairs.distinct()
 
     def prefixed(df: DataFrame, p: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{p}{c}") for c in df.columns])
 
-    g, s = prefixed(gl, "g_"), prefixed(sw, "s_")
-    by_amount = g.join(
-        s,
-        (F.col("g_account_number") == F.col("s_account_number")) & (F.col("g_dc_amount") == F.col("s_dc_amount")),
+    g = prefixed(lines.where(F.col("side") == SIDE_GL), "g_")
+    s = prefixed(lines.where(F.col("side") == SIDE_SWIFT), "s_")
+    return (
+        pairs.join(g, [pairs["g_feed_file_name"] == g["g_feed_file_name"], pairs["g_line_no"] == g["g_line_no"],
+                       pairs["account_number"] == g["g_account_number"]])
+        .drop(pairs["g_feed_file_name"]).drop(pairs["g_line_no"])
+        .join(s, [pairs["s_feed_file_name"] == s["s_feed_file_name"], pairs["s_line_no"] == s["s_line_no"],
+                  pairs["account_number"] == s["s_account_number"]])
+        .drop(pairs["s_feed_file_name"]).drop(pairs["s_line_no"]).drop(pairs["account_number"])
     )
 
-    def identifying(df: DataFrame) -> DataFrame:
-        refs = df.select(*line, "account_number", F.explode(F.array("ref_a", "ref_b")).alias("ref")).where(
-            F.col("ref").isNotNull()
-        ).distinct()
-        per = Window.partitionBy("account_number", "ref")
-        return refs.withColumn("_n", F.count(F.lit(1)).over(per)).where("_n = 1").drop("_n")
-
-    gl_refs = prefixed(identifying(gl), "g_")
-    sw_refs = prefixed(identifying(sw), "s_")
-    ref_pairs = gl_refs.join(
-        sw_refs,
-        (F.col("g_account_number") == F.col("s_account_number")) & (F.col("g_ref") == F.col("s_ref")),
-    ).select(*[f"g_{c}" for c in line], *[f"s_{c}" for c in line]).distinct()
-    by_ref = ref_pairs.join(g, [f"g_{c}" for c in line]).join(s, [f"s_{c}" for c in line])
-    cols = g.columns + s.columns
-    pairs = by_amount.select(*cols).unionByName(by_ref.select(*cols))
-    # One row per pair of lines: copies of a line are the same line.
-    return pairs.dropDuplicates([*[f"g_{c}" for c in line], *[f"s_{c}" for c in line]])
-
 
 def score_candidates(cands: DataFrame, weights: dict[str, tuple[float, float]], top: int = 5) -> DataFrame:
     diff = F.abs(F.col("g_dc_amount") - F.col("s_dc_amount"))

@@ -41,17 +41,26 @@ def test_pair_rates_equal_brute_force(spark):
 def test_candidates_are_the_blocked_pairs(spark):
     df, rows = _lines(spark)
     got = {(r["g_line_no"], r["s_line_no"]) for r in suggest.candidates(df).collect()}
-    ref_count = {}
-    for r in rows:
-        for ref in (r[8],):
-            ref_count[(r[0], r[3], ref)] = ref_count.get((r[0], r[3], ref), 0) + 1
+
+    def keys(r, block):
+        values = []
+        for ref in ([r[8], r[9]] if "ref" in block else [None]):
+            v = {"account_number": r[3], "dc_amount": r[5], "value_day": r[7], "ref": ref}
+            key = tuple(v[k] for k in block)
+            if None not in key:
+                values.append(key)
+        return set(values)
+
     want = set()
-    for g, s in itertools.product(rows, rows):
-        if g[0] != SIDE_GL or s[0] != SIDE_SWIFT or g[3] != s[3]:
-            continue
-        identifying = ref_count[(g[0], g[3], g[8])] == 1 and ref_count[(s[0], s[3], s[8])] == 1
-        if g[5] == s[5] or (g[8] == s[8] and identifying):
-            want.add((g[2], s[2]))
+    for block in suggest.BLOCKS:
+        carriers = {}
+        for r in rows:
+            for key in keys(r, block):
+                carriers.setdefault((r[0], key), set()).add(r[2])
+        for (side, key), lines in carriers.items():
+            other = carriers.get((SIDE_SWIFT, key))
+            if side == SIDE_GL and len(lines) == 1 and other is not None and len(other) == 1:
+                want.add((next(iter(lines)), next(iter(other))))
     assert got == want
 
 
