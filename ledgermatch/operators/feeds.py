@@ -125,15 +125,16 @@ def late_arrivals(lines: DataFrame, late_days: int = 3) -> DataFrame:
 def heavy_keys(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Account keys holding at least ``min_share`` of their side's distinct lines.
 
-    Counts are exact: one aggregate per (side, key) over distinct lines, then
-    the side totals from those few rows.
+    Counts are exact: one aggregate per (side, key) over distinct lines (null
+    keys included, so they count in the side's total), then the side totals
+    from those few rows.
     """
-    one = distinct_lines(lines).where(F.col("account_key").isNotNull())
-    totals_all = distinct_lines(lines).groupBy("side").agg(F.count(F.lit(1)).alias("_total"))
-    per_key = one.groupBy("side", "account_key").agg(F.count(F.lit(1)).alias("line_count"))
+    per_key = distinct_lines(lines).groupBy("side", "account_key").agg(F.count(F.lit(1)).alias("line_count"))
+    totals = per_key.groupBy("side").agg(F.sum("line_count").alias("_total"))
     # One total per side: at most two rows, whatever the input size.
     return (
-        per_key.join(F.broadcast(totals_all), "side")
+        per_key.where(F.col("account_key").isNotNull())
+        .join(F.broadcast(totals), "side")
         .withColumn("share", F.col("line_count") / F.col("_total"))
         .where(F.col("share") >= min_share)
         .select("side", "account_key", "line_count", F.col("share").cast("double"))
