@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
-from ledgermatch.session import stage
+from ledgermatch.session import discard, staged
 
 UNMATCHED = "Unmatched"
 _SALT_BUCKETS = 4096
@@ -126,6 +126,7 @@ def label_cascade(
     rows = rows.withColumn(label, F.lit(None).cast("string"))
     identity = ["side", *[c for c in row_identity if c in rows.columns]]
 
+    superseded: str | None = None
     for i, rule in enumerate(kept):
         keys = [f"_r{i}_k{j}" for j in range(len(rule.gl_columns))]
         for key, gl_col, swift_col in zip(keys, rule.gl_columns, rule.swift_columns):
@@ -160,6 +161,10 @@ def label_cascade(
             .drop(*keys, "_salt", "_hit", "_eligible")
         )
         if i < len(kept) - 1:
-            rows = stage(rows, "cascade", f"after_rule_{i + 1}")
+            rows, path = staged(rows, "cascade", f"after_rule_{i + 1}")
+            # The previous rule's staging is no longer read by anything.
+            if superseded:
+                discard(superseded)
+            superseded = path
 
     return rows.withColumn(label, F.coalesce(F.col(label), F.lit(UNMATCHED)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.session import stage
+from ledgermatch.session import discard, stage, staged
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr"))
     )
     both = stage(both.distinct(), "components", "edges")
-    labels = stage(
+    labels, labels_path = staged(
         both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("component")),
         "components",
         "round_0",
@@ -42,14 +42,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = spread.join(
             spread.select(F.col("node").alias("component"), F.col("component").alias("_next")), "component", "left"
         ).select("node", F.least("component", F.coalesce("_next", "component")).alias("component"))
-        jumped = stage(jumped, "components", f"round_{round_no}")
+        jumped, jumped_path = staged(jumped, "components", f"round_{round_no}")
         changed = (
             jumped.join(labels.withColumnRenamed("component", "_old"), "node")
             .where(F.col("component") != F.col("_old"))
             .limit(1)
             .count()
         )
-        labels = jumped
+        # The previous round's labels are no longer read by anything.
+        discard(labels_path)
+        labels, labels_path = jumped, jumped_path
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -57,9 +57,22 @@ def stage(df: DataFrame, job: str, name: str) -> DataFrame:
     written files, so the plan stays linear and a lost executor costs only
     the current pass.
     """
+    return staged(df, job, name)[0]
+
+
+def staged(df: DataFrame, job: str, name: str) -> tuple[DataFrame, str]:
+    """As ``stage``, also returning the folder written, for ``discard``."""
     path = f"{new_run_dir(df.sparkSession, job)}/{name}"
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def discard(path: str) -> None:
+    """Remove a staging folder this run wrote and no longer reads."""
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    fs.delete_dir(inner)
 
 
 def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
