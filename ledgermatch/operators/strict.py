@@ -11,7 +11,8 @@ terms, so each rule is one equi-join on all of its terms, including its
 reference pair. Join ``r`` keeps only pairs for which no earlier rule holds,
 so every pair comes out exactly once without row ids and no join ever
 compares all rows that merely share an account and amount. Unpaired rows are
-found with three anti-joins, one per rule.
+found with one anti-join per side against the paired lines when lines have
+an identity, else with three anti-joins, one per rule.
 """
 
 from __future__ import annotations
@@ -111,22 +112,37 @@ def _unpaired(left: DataFrame, right: DataFrame, left_is_gl: bool) -> DataFrame:
     return out
 
 
-def label_strict(gl: DataFrame, swift: DataFrame, columns: list[str], status: str = "match_status") -> DataFrame:
+def label_strict(
+    gl: DataFrame,
+    swift: DataFrame,
+    columns: list[str],
+    status: str = "match_status",
+    line_identity: list[str] | None = None,
+) -> DataFrame:
     """Both sides labelled ``Matched`` (once per pair) or ``Unmatched``, stacked with ``side``.
 
-    ``columns`` must exist on both sides and are carried to the output.
+    ``columns`` must exist on both sides and are carried to the output. When
+    ``line_identity`` names columns that identify a line up to exact copies
+    (copies pair alike), unpaired rows are found with one anti-join per side
+    against the paired lines instead of one per rule.
     """
-    pairs = strict_pairs(gl, swift, columns, columns)
+    identity = list(line_identity or [])
+    carried = list(dict.fromkeys([*columns, *identity]))
+    pairs = strict_pairs(gl, swift, carried, carried)
     gl_matched = pairs.select(
         F.lit(SIDE_GL).alias("side"), *[F.col(f"gl_{c}").alias(c) for c in columns], F.lit(MATCHED).alias(status)
     )
     swift_matched = pairs.select(
         F.lit(SIDE_SWIFT).alias("side"), *[F.col(f"swift_{c}").alias(c) for c in columns], F.lit(MATCHED).alias(status)
     )
-    gl_open = _unpaired(gl, swift, left_is_gl=True).select(
-        F.lit(SIDE_GL).alias("side"), *columns, F.lit(UNMATCHED).alias(status)
-    )
-    swift_open = _unpaired(swift, gl, left_is_gl=False).select(
-        F.lit(SIDE_SWIFT).alias("side"), *columns, F.lit(UNMATCHED).alias(status)
-    )
+    if identity:
+        gl_paired = pairs.select(*[F.col(f"gl_{c}").alias(c) for c in identity]).distinct()
+        swift_paired = pairs.select(*[F.col(f"swift_{c}").alias(c) for c in identity]).distinct()
+        gl_unpaired = gl.join(gl_paired, identity, "left_anti")
+        swift_unpaired = swift.join(swift_paired, identity, "left_anti")
+    else:
+        gl_unpaired = _unpaired(gl, swift, left_is_gl=True)
+        swift_unpaired = _unpaired(swift, gl, left_is_gl=False)
+    gl_open = gl_unpaired.select(F.lit(SIDE_GL).alias("side"), *columns, F.lit(UNMATCHED).alias(status))
+    swift_open = swift_unpaired.select(F.lit(SIDE_SWIFT).alias("side"), *columns, F.lit(UNMATCHED).alias(status))
     return gl_matched.unionByName(gl_open).unionByName(swift_matched).unionByName(swift_open)

@@ -315,7 +315,8 @@ def staged_strict_inputs(gl: DataFrame, swift: DataFrame, account_map: DataFrame
 
 def strict_labels(gl: DataFrame, swift: DataFrame, account_map: DataFrame) -> DataFrame:
     gl_in, swift_in = staged_strict_inputs(gl, swift, account_map)
-    return label_strict(gl_in, swift_in, list(STRICT_COLUMNS[1:-1]))
+    # Rows equal in file and line are copies of one line, so they pair alike.
+    return label_strict(gl_in, swift_in, list(STRICT_COLUMNS[1:-1]), line_identity=["feed_file_name", "line_no"])
 
 
 def run_reconcile_strict(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -161,3 +161,13 @@ def test_custom_rules_column_pairs(case):
     out = label_cascade(gl, swift, rules, carry=("line_no",))
     labels = {(r["side"], r["line_no"]): r["matching_rule"] for r in out.collect()}
     assert labels[(SIDE_GL, 10)] == "Ref only"  # unmapped, but the rule ignores the mapping
+
+
+def test_unpaired_rows_by_identity_equal_rule_wise_anti_joins(case):
+    from ledgermatch.operators.strict import label_strict
+
+    gl_in, swift_in, _, _ = matching.strict_inputs(*case)
+    cols = list(matching.STRICT_COLUMNS[1:-1])
+    by_rules = _labels(label_strict(gl_in, swift_in, cols), "match_status")
+    by_identity = _labels(label_strict(gl_in, swift_in, cols, line_identity=["feed_file_name", "line_no"]), "match_status")
+    assert by_rules == by_identity
