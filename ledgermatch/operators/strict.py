@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
+from ledgermatch.session import stage
 
 MATCHED = "Matched"
 UNMATCHED = "Unmatched"
@@ -128,7 +129,8 @@ def label_strict(
     """
     identity = list(line_identity or [])
     carried = list(dict.fromkeys([*columns, *identity]))
-    pairs = strict_pairs(gl, swift, carried, carried)
+    # Written once: both sides' matched rows and paired lines read the pairs.
+    pairs = stage(strict_pairs(gl, swift, carried, carried), "strict", "pairs")
     gl_matched = pairs.select(
         F.lit(SIDE_GL).alias("side"), *[F.col(f"gl_{c}").alias(c) for c in columns], F.lit(MATCHED).alias(status)
     )
