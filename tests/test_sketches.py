@@ -70,3 +70,18 @@ def test_heavy_accounts_are_exact(spark, data_root):
     total = {r["side"]: r["n"] for r in lines.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = lines.where(F.col("account_key").isNotNull()).groupBy("side", "account_key").count().collect()
     assert got == {(r["side"], r["account_key"]) for r in counts if r["count"] / total[r["side"]] >= 0.01}
+
+
+def test_open_age_quantiles_rank_error(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    out = reports.approx_open_age_quantiles(spark, folder).collect()
+    ledger = tables.ledger_status(spark, folder)
+    ages = defaultdict(list)
+    for r in ledger.where((F.col("matching_status") == "UNMATCHED") & F.col("gl_number").isNotNull()
+                          & F.col("ageing").isNotNull()).select("gl_number", "currency", "ageing").collect():
+        ages[(r["gl_number"], r["currency"])].append(r["ageing"])
+    assert {(r["gl_number"], r["currency"]) for r in out} == set(ages)
+    for r in out:
+        vals = ages[(r["gl_number"], r["currency"])]
+        assert r["open_count"] == len(vals)
+        assert _rank_ok(vals, 0.5, r["age_p50"]) and _rank_ok(vals, 0.9, r["age_p90"])
