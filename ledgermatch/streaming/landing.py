@@ -15,6 +15,7 @@ there and stops) and continuous landing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,26 @@ class LandingPaths:
         return f"{self.root}/_checkpoint"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` state partitions.
+
+    A query fixes its stateful partitioning when it first starts, from the
+    session's shuffle partition setting; the setting is changed only while
+    the query starts. The default is the session's parallelism (all cores),
+    which spreads state over the whole cluster without thousands of tiny
+    state stores on a small one.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_feed_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -114,6 +135,7 @@ def start_landing(
     paths: LandingPaths,
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the landing query over ``typed`` lines (with a ``_bad`` column)."""
     unique = typed.dropDuplicates(list(key))
@@ -124,7 +146,8 @@ def start_landing(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(typed.sparkSession, partitions):
+        return writer.start()
 
 
 def landed(spark: SparkSession, paths: LandingPaths, columns: Sequence[str]) -> DataFrame:

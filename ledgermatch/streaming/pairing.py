@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.operators import prepare
 from ledgermatch.operators.strict import REFERENCE_PAIRS, SHARED_TERMS, scope_gl, scope_swift
-from ledgermatch.streaming.landing import GL_SCHEMA, SWIFT_SCHEMA, LandingPaths, read_feed_stream
+from ledgermatch.streaming.landing import GL_SCHEMA, SWIFT_SCHEMA, LandingPaths, read_feed_stream, state_partitions
 
 PAIR_COLUMNS = (
     "gl_feed_file_name", "gl_line_no", "swift_feed_file_name", "swift_line_no",
@@ -42,6 +42,7 @@ def start_strict_pairing(
     watermark: str = "1 day",
     available_now: bool = True,
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     gl_stream = read_feed_stream(spark, gl_source, GL_SCHEMA, max_files)
     swift_stream = read_feed_stream(spark, swift_source, SWIFT_SCHEMA, max_files)
@@ -83,7 +84,8 @@ def start_strict_pairing(
     ).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def emitted_pairs(spark: SparkSession, paths: LandingPaths) -> DataFrame:

@@ -25,6 +25,7 @@ from ledgermatch.streaming.landing import (
     LandingPaths,
     both_feeds_typed,
     read_feed_stream,
+    state_partitions,
 )
 
 DAY_KEY = ("side", "account_key", "value_date")
@@ -65,6 +66,7 @@ def start_daily_totals(
     allowed_lateness_days: int = 3,
     available_now: bool = True,
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     typed = both_feeds_typed(
         read_feed_stream(spark, gl_source, GL_SCHEMA, max_files),
@@ -80,7 +82,8 @@ def start_daily_totals(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_totals(spark: SparkSession, paths: LandingPaths) -> DataFrame:
