@@ -27,7 +27,9 @@ def _written_report(spark: SparkSession, report: DataFrame, keys: list[str], hea
     """Write ``report`` under its display headings and return it (as computed)."""
     path = f"{new_run_dir(spark, job)}/report"
     sinks.write_report(report, [*[k.upper() for k in keys], *headings], path)
-    return spark.read.options(header="true", escape='"').schema(report.schema).csv(path).toDF(*report.columns)
+    # Unquoted empty fields are nulls and quoted ones empty strings, as written.
+    reader = spark.read.options(header="true", escape='"', nullValue="\u0000")
+    return reader.schema(report.schema).csv(path).toDF(*report.columns)
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
