@@ -327,11 +327,11 @@ def run_reconcile_strict(spark: SparkSession, data_dir: str, out_dir: str) -> di
     gl = gl.select(*[F.col(c) if c in landing else F.col(c).cast("string") for c in gl.columns])
     swift = swift.select(*[F.col(c) if c in landing else F.col(c).cast("string") for c in swift.columns])
     amap = amap.select(*[F.col(c).cast("string") for c in tables.ACCOUNT_MAP_COLUMNS])
-    labelled = f"{out_dir}/labelled"
-    strict_labels(gl, swift, amap).write.mode("overwrite").partitionBy("side").parquet(labelled)
+    # The labels read the staged inputs and pairs, so each table is cheap to write.
+    labelled = strict_labels(gl, swift, amap)
     for side, name in ((SIDE_GL, "gl_with_status"), (SIDE_SWIFT, "swift_with_status")):
-        rows = spark.read.parquet(f"{labelled}/side={side}").withColumn("side", F.lit(side))
-        sinks.replace_table(rows.select(*STRICT_COLUMNS), name, f"{out_dir}/{name}")
+        rows = labelled.where(F.col("side") == side).select(*STRICT_COLUMNS)
+        sinks.replace_table(rows, name, f"{out_dir}/{name}")
     _, _, gl_p, swift_p = strict_inputs(gl, swift, amap)
     quarantine = gl_p.quarantine.select(
         F.lit(SIDE_GL).alias("side"), "feed_file_name", "line_no", F.col("cash_amt").alias("amount_text"), "reason"
