@@ -84,3 +84,36 @@ def test_core_jobs_stay_in_the_jvm(spark, data_root):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_hot_cascade_key_is_split_by_skew_join(spark):
+    from decimal import Decimal
+
+    from ledgermatch.operators.cascade import label_cascade
+
+    # Made-up rows: one key value carries half of each side.
+    gl = [(i, "HOT", Decimal("1.0000"), "USD", "F") for i in range(3000)] + \
+         [(10000 + i, f"G{i}", Decimal("2.0000"), "USD", "F") for i in range(3000)]
+    sw = [(i, "HOT", Decimal("1.0000"), "USD", "S") for i in range(3000)] + \
+         [(10000 + i, f"G{i}", Decimal("2.0000"), "USD", "S") for i in range(0, 3000, 2)]
+    g = spark.createDataFrame(gl, "line_no long, trans_num string, dc_amount decimal(22,4), account_currency string, feed_file_name string")
+    s = spark.createDataFrame(sw, "line_no long, transation_reference string, dc_amount decimal(22,4), account_currency string, feed_file_name string")
+    conf = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        out = label_cascade(g, s, DEFAULT_RULES[:1], carry=("line_no",))
+        rows = out.collect()
+        plan = _plan(out)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert sum(r["matching_rule"] == "Rule 1" for r in rows) == 6000 + 1500 + 1500

@@ -103,3 +103,36 @@ def test_cascade_labels_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_cascade_with_a_hot_key_under_skew_splitting(spark):
+    """One key value holds a third of the rows and null keys are common; with
+    adaptive skew-join splitting forced on, labels equal the brute force."""
+    # Made-up feeds: hot key ("HOT", 1, USD), unmatched noise and null references.
+    gl = [("HOT", None, Decimal("1.0000"), "USD")] * 300 + \
+         [(f"G{i}", None, Decimal("2.0000"), "USD") for i in range(300)] + [(None, None, Decimal("3.0000"), "USD")] * 300
+    sw = [("HOT", None, Decimal("1.0000"), "USD")] * 300 + \
+         [(f"G{i}", None, Decimal("2.0000"), "USD") for i in range(0, 300, 2)] + [(None, "X", None, None)] * 300
+    conf = {
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        g, s = _frames(spark, gl, sw)
+        got = Counter((r["side"], r["matching_rule"]) for r in label_cascade(g, s, carry=("line_no",)).collect())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want_g, want_s = brute_cascade(gl, sw)
+    want = Counter([(SIDE_GL, lab) for lab in want_g] + [(SIDE_SWIFT, lab) for lab in want_s])
+    assert got == want
