@@ -117,3 +117,41 @@ def test_hot_cascade_key_is_split_by_skew_join(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
     assert sum(r["matching_rule"] == "Rule 1" for r in rows) == 6000 + 1500 + 1500
+
+
+def test_hot_strict_key_is_split_by_skew_join(spark):
+    from ledgermatch.operators.strict import strict_pairs
+
+    # Made-up rows: one (account, amount, currency, reference) value dominates each side.
+    gl = [(i, "001", "5.00", "USD", "HOT", None) for i in range(400)] + \
+         [(1000 + i, "001", f"{i}.00", "USD", f"T{i}", None) for i in range(3000)]
+    sw = [(i, "001", "5.00", "USD", "HOT", None) for i in range(20)] + \
+         [(1000 + i, "001", f"{i}.00", "USD", f"T{i}", None) for i in range(3000)]
+    g = spark.createDataFrame(gl, "line_no long, account_number string, cash_amt string, entity_currency string, "
+                                  "trans_num string, external_tx_num string")
+    s = spark.createDataFrame(sw, "line_no long, nostro_account string, amount string, account_currency string, "
+                                  "transation_reference string, institution_reference string")
+    conf = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        pairs = strict_pairs(g, s, ["line_no"], ["line_no"])
+        n = pairs.count()
+        out = pairs.where("rule_1")
+        out.collect()
+        plan = _plan(out)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert n == 400 * 20 + 3000
+    assert "skew=true" in plan
