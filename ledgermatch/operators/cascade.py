@@ -164,7 +164,7 @@ def label_cascade(
             rows, path = staged(rows, "cascade", f"after_rule_{i + 1}")
             # The previous rule's staging is no longer read by anything.
             if superseded:
-                discard(superseded)
+                discard(rows.sparkSession, superseded)
             superseded = path
 
     return rows.withColumn(label, F.coalesce(F.col(label), F.lit(UNMATCHED)))

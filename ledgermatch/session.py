@@ -44,10 +44,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it, whatever the scheme."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as a URI that other libraries read too."""
+    hadoop_path, fs = _hadoop(spark, path)
+    full = fs.makeQualified(hadoop_path).toString()
+    return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
 
 
 def stage(df: DataFrame, job: str, name: str) -> DataFrame:
@@ -67,12 +74,10 @@ def staged(df: DataFrame, job: str, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
-def discard(path: str) -> None:
+def discard(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run wrote and no longer reads."""
-    import pyarrow.fs as pafs
-
-    fs, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    fs.delete_dir(inner)
+    hadoop_path, fs = _hadoop(spark, path)
+    fs.delete(hadoop_path, True)
 
 
 def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
