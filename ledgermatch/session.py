@@ -70,7 +70,7 @@ def stage(df: DataFrame, job: str, name: str) -> DataFrame:
 def staged(df: DataFrame, job: str, name: str) -> tuple[DataFrame, str]:
     """As ``stage``, also returning the folder written, for ``discard``."""
     path = f"{new_run_dir(df.sparkSession, job)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path), path
 
 
