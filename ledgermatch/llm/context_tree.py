@@ -66,7 +66,7 @@ def count_grams(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _ln_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x > 0, by Stirling's series from x + 7 on."""
-    shift, z = np.zeros_like(x), x + 7
+    shift, z = np.zeros(len(x)), x + 7.0
     for k in range(7):
         shift += np.log(x + k)
     return (z - 0.5) * np.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z**3) - shift

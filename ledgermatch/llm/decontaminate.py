@@ -80,14 +80,13 @@ class ItemIndex:
         edge = np.flatnonzero(np.diff(np.concatenate(([0], known.astype(np.int8), [0]))))
         begins, ends = edge[::2], edge[1::2] + min(SHINGLE_WORDS, len(words)) - 1
         best: dict[int, tuple] = {}
-        for length in self.filed:
-            if length > len(words):
-                continue
+        for item_length in self.filed:
+            length = min(item_length, len(words))  # a document may hold most of an item and no more
             starts = np.unique(np.clip(np.concatenate((begins, ends - length)), 0, len(words) - length))
             for part in np.array_split(starts, -(-len(starts) // 512)):
                 prints = fingerprints(words[part[:, None] + np.arange(length)])
                 for start, fingerprint in zip(part.tolist(), prints):
-                    for n in self.within_radius(length, fingerprint):
+                    for n in self.within_radius(item_length, fingerprint):
                         own = np.unique(shingles[start : start + max(1, length - SHINGLE_WORDS + 1)])
                         both = self.weight(np.intersect1d(own, self.shingles[n], assume_unique=True))
                         alike = both / (self.weight(own) + self.weight(self.shingles[n]) - both)
