@@ -5,24 +5,25 @@
    wanted probability. Documents with the same set of shingles form one class
    and go on as one node, so exact copies cost nothing from here on.
 2. Nodes that share a band hash form a bucket. Instead of all pairs, each member
-   is compared with one pivot of its bucket, on full shingle sets.
-3. Members similar to the pivot are linked to it. If a bucket has members that
-   aren't ("strays"), they stay for another pivot, together with those linked
-   members that could still be similar to a stray: by the triangle inequality
-   of the Jaccard distance, only members whose distance to the pivot is within
-   ``1 - threshold`` of a stray's. Every pair that shares a bucket is thereby
-   compared, or known to be dissimilar, or already connected through a pivot.
-   A pivot leaves its bucket after its round, so the rounds end by themselves.
+   is compared with one pivot of its bucket, on full shingle sets. The pivot is
+   the member that shares most buckets with others, so in a group of edited
+   copies it tends to be the original. Similar members are linked to it.
+3. Members that aren't similar to the pivot ("strays") may be similar to each
+   other, or to linked members. By the triangle inequality of the Jaccard
+   distance these are only members whose distance to the pivot is within
+   ``1 - threshold`` of a stray's. Their pairs come from an exact prefix join
+   (Xiao et al., 2008): two similar sets share one of their rarest shingles, at
+   places that leave enough shingles to share. So no similar pair of a bucket
+   is lost, and dissimilar members of a large group hardly ever meet.
 4. Connected components over the links give the classes of similar documents.
 
-The work grows with the number of documents in a group, not with its square. No
-step gathers a bucket: pivots are minima with partial aggregates, and members
+The pairs compared grow with the number of documents in a group, not with its
+square. No step gathers a bucket: pivots are maxima with partial aggregates, and members
 meet their pivot in joins whose hot keys Spark splits.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -98,36 +99,53 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _prefix_pairs(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a stray and another node that may be similar, among ``nodes`` (``node``, ``stray``)."""
+    tokens = sets.join(nodes, "node").select("node", "stray", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    tokens = tokens.join(tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("found")), "gram")
+    rarest = F.sort_array(F.collect_list(F.struct("found", "gram")))
+    length = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
+    heads = tokens.groupBy("node", "stray", "n").agg(rarest.alias("rarest")).select(
+        "node", "stray", "n", F.posexplode(F.slice("rarest", F.lit(1), length)).alias("at", "head")
+    )
+    heads = stage(heads.select("node", "stray", "n", (F.col("n") - F.col("at")).alias("rest"), "head.gram"), "ngram_join", "heads")
+    a, b = heads.where("stray").alias("a"), heads.alias("b")
+    # Similar sets share this many shingles, all from their first common one on.
+    shared = (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-9
+    once = ~F.col("b.stray") | (F.col("a.node") < F.col("b.node"))
+    fits = (F.col("a.rest") >= shared) & (F.col("b.rest") >= shared) & once & (F.col("a.node") != F.col("b.node"))
+    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & fits)
+    return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot")).distinct()
+
+
 def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``node`` and ``pivot`` that connect all similar members of each bucket."""
     far = 1 - threshold + 1e-9
-    sets, links = None, []
-    while True:
-        pivots = stage(
-            members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").drop("n"),
-            "ngram_join", "pivots",
-        )
-        if pivots.isEmpty():
-            break
-        rows = stage(members.join(pivots, "bucket").where("node != pivot"), "ngram_join", "rows")
-        pairs = rows.select("node", "pivot").distinct()
-        if sets is None:  # later rounds only see fewer nodes
-            wanted = stage(pairs.select("node").union(pairs.select("pivot")).distinct(), "ngram_join", "wanted")
-            found = texts.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
-            sets = stage(found.select("node", word_hashes().alias("words")).select("node", _grams("words").alias("grams")), "ngram_join", "sets")
-        compared = stage(_compare(pairs, sets), "ngram_join", "compared")
-        links.append(compared.where(F.col("distance") <= far).select("node", "pivot"))
-        judged = rows.join(compared, ["node", "pivot"])
-        strays = stage(
-            judged.where(F.col("distance") > far).groupBy("bucket").agg(F.min("distance").alias("nearest")),
-            "ngram_join", "strays",
-        )
-        could_link = (F.col("distance") > far) | (F.col("distance") >= F.col("nearest") - far)
-        members = stage(judged.join(strays, "bucket").where(could_link).select("bucket", "node"), "ngram_join", "members")
-    if not links:
-        return pivots.select(F.col("pivot").alias("node"), "pivot")
-    return functools.reduce(DataFrame.union, links).distinct()
+    sizes = stage(
+        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "ngram_join", "buckets"
+    )
+    shared = stage(members.join(sizes, "bucket"), "ngram_join", "shared")
+    meets = stage(shared.groupBy("node").agg(F.sum("size").alias("meets")), "ngram_join", "nodes")
+    central = F.max(F.struct(F.col("meets"), (-F.col("node")).alias("minus"))).alias("most")
+    pivots = stage(
+        shared.join(meets, "node").groupBy("bucket").agg(central).select("bucket", (-F.col("most.minus")).alias("pivot")),
+        "ngram_join", "pivots",
+    )
+    found = texts.join(meets.select("node"), "node").groupBy("node").agg(F.first("text").alias("text"))
+    sets = stage(
+        found.select("node", word_hashes().alias("words")).select("node", _grams("words").alias("grams")), "ngram_join", "sets"
+    )
+    rows = stage(shared.join(pivots, "bucket").where("node != pivot").select("bucket", "node", "pivot"), "ngram_join", "rows")
+    compared = stage(_compare(rows.select("node", "pivot").distinct(), sets), "ngram_join", "compared")
+    judged = stage(rows.join(compared, ["node", "pivot"]), "ngram_join", "judged")
+
+    stray = F.col("distance") > far
+    strays = stage(judged.where(stray).groupBy("bucket").agg(F.min("distance").alias("nearest")), "ngram_join", "strays")
+    could_link = stray | (F.col("distance") >= F.col("nearest") - far)
+    left = judged.join(strays, "bucket").where(could_link).groupBy("node").agg(F.max(stray).alias("stray"))
+    more = _compare(_prefix_pairs(stage(left, "ngram_join", "left"), sets, threshold), sets)
+    links = compared.union(more).where(F.col("distance") <= far)
+    return links.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct()
 
 
 def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
