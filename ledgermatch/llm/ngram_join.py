@@ -8,8 +8,8 @@
    is compared with one pivot of its bucket, on full shingle sets. The pivot is
    the member that shares most buckets with others, so in a group of edited
    copies it tends to be the original. Similar members are linked to it.
-3. Members that aren't similar to the pivot ("strays") may be similar to each
-   other, or to linked members. By the triangle inequality of the Jaccard
+3. Members that no links connect with their pivot ("strays") may be similar to
+   each other, or to connected members. By the triangle inequality of the Jaccard
    distance these are only members whose distance to the pivot is within
    ``1 - threshold`` of a stray's. Their pairs come from an exact prefix join
    (Xiao et al., 2008): two similar sets share one of their rarest shingles, at
@@ -139,10 +139,17 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     compared = stage(_compare(rows.select("node", "pivot").distinct(), sets), "ngram_join", "compared")
     judged = stage(rows.join(compared, ["node", "pivot"]), "ngram_join", "judged")
 
-    stray = F.col("distance") > far
-    strays = stage(judged.where(stray).groupBy("bucket").agg(F.min("distance").alias("nearest")), "ngram_join", "strays")
-    could_link = stray | (F.col("distance") >= F.col("nearest") - far)
-    left = judged.join(strays, "bucket").where(could_link).groupBy("node").agg(F.max(stray).alias("stray"))
+    # A member is settled once any links connect it with its bucket's pivot.
+    direct = compared.where(F.col("distance") <= far).select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
+    of = stage(connected_components(direct), "ngram_join", "connected")
+    judged = judged.join(of.withColumnRenamed("component", "own"), "node", "left").join(
+        of.select(F.col("node").alias("pivot"), F.col("component").alias("of_pivot")), "pivot", "left"
+    )
+    apart = F.coalesce("own", "node") != F.coalesce("of_pivot", "pivot")
+    judged = stage(judged.withColumn("stray", apart), "ngram_join", "settled")
+    strays = stage(judged.where("stray").groupBy("bucket").agg(F.min("distance").alias("nearest")), "ngram_join", "strays")
+    could_link = F.col("stray") | (F.col("distance") >= F.col("nearest") - far)
+    left = judged.join(strays, "bucket").where(could_link).groupBy("node").agg(F.max("stray").alias("stray"))
     more = _compare(_prefix_pairs(stage(left, "ngram_join", "left"), sets, threshold), sets)
     links = compared.union(more).where(F.col("distance") <= far)
     return links.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct()
