@@ -70,9 +70,13 @@ DEFAULT_RULES: tuple[MatchRule, ...] = (
 )
 
 
-def usable_rules(rules: Sequence[MatchRule], gl_columns: Sequence[str], swift_columns: Sequence[str]) -> list[MatchRule]:
-    """Rules whose columns exist on both sides; each skipped rule is reported."""
+def usable_rules(rules: Sequence[MatchRule | tuple], gl_columns: Sequence[str], swift_columns: Sequence[str]) -> list[MatchRule]:
+    """Rules whose columns exist on both sides; each skipped rule is reported.
+
+    A rule may also be a plain (name, ledger columns, statement columns).
+    """
     kept = []
+    rules = [r if isinstance(r, MatchRule) else MatchRule(r[0], tuple(r[1]), tuple(r[2])) for r in rules]
     for rule in rules:
         missing_gl = [c for c in rule.gl_columns if c not in gl_columns]
         missing_swift = [c for c in rule.swift_columns if c not in swift_columns]

@@ -124,9 +124,11 @@ def learn_weights(lines: DataFrame) -> dict[str, tuple[float, float]]:
     # Amount and reference always agree on cascade-matched pairs; among open
     # pairs their agreement is rare. Their rates come from counts as well.
     amount_pairs = _count_pairs(breaks, ["account_number", "dc_amount"])
-    ref_pairs = _count_pairs(
-        breaks.select("*", F.explode(F.array("ref_a", "ref_b")).alias("_ref")).where(F.col("_ref").isNotNull()),
-        ["account_number", "_ref"],
+    refs = F.array_sort(F.array_distinct(F.array_compact(F.array("ref_a", "ref_b"))))
+    with_refs = breaks.withColumn("_refs", refs)
+    # Pairs that agree on two references were counted once for each.
+    ref_pairs = _count_pairs(with_refs.withColumn("_ref", F.explode("_refs")), ["account_number", "_ref"]) - _count_pairs(
+        with_refs.where(F.size("_refs") == 2), ["account_number", "_refs"]
     )
     m = {
         **PRIOR_M,

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ GROUP = ("dc_amount", "account_currency")
 def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     try:
         commits = spark.read.parquet(f"{table}/_commits")
-    except Exception:  # no commit yet: the folder does not exist
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # no commit yet
     return sorted(r["version"] for r in commits.select("version").distinct().collect())
 
 

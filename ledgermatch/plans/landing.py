@@ -11,34 +11,32 @@ from ledgermatch.sources import sinks, tables
 from ledgermatch.streaming import landing, pairing, totals
 
 
-def _paths(spark: SparkSession, job: str) -> landing.LandingPaths:
-    return landing.LandingPaths(new_run_dir(spark, job))
+def _paths(spark: SparkSession, job: str, out_dir: str | None) -> landing.LandingPaths:
+    """Where a job lands its output. A job given the same ``out_dir`` again goes on where it stopped."""
+    return landing.LandingPaths(out_dir or new_run_dir(spark, job))
 
 
-def ingest_gl_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_gl_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the ledger feed into a typed table once per file line, quarantining lines
-    with unreadable amount text. The job is run a second time to show that a re-run
-    after completion lands nothing new."""
-    paths = _paths(spark, "ingest_gl_feed")
+    with unreadable amount text."""
+    paths = _paths(spark, "ingest_gl_feed", out_dir)
     source = tables.table_glob(data_dir, "gl_entries")
-    for _ in range(2):
-        landing.run_to_end(landing.land_gl(spark, source, paths))
+    landing.run_to_end(landing.land_gl(spark, source, paths))
     return landing.landed(spark, paths, landing.GL_LANDED)
 
 
-def ingest_swift_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_swift_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the statement feed into a typed table once per file line; unreadable
     amounts stay as null."""
-    paths = _paths(spark, "ingest_swift_feed")
+    paths = _paths(spark, "ingest_swift_feed", out_dir)
     source = tables.table_glob(data_dir, "swift_lines")
-    for _ in range(2):
-        landing.run_to_end(landing.land_swift(spark, source, paths))
+    landing.run_to_end(landing.land_swift(spark, source, paths))
     return landing.landed(spark, paths, landing.SWIFT_LANDED)
 
 
-def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both feeds landed by one streaming query; returns the landed lines."""
-    paths = _paths(spark, "stream_ingest_feeds")
+    paths = _paths(spark, "stream_ingest_feeds", out_dir)
     landing.run_to_end(
         landing.land_feeds(
             spark, tables.table_glob(data_dir, "gl_entries"), tables.table_glob(data_dir, "swift_lines"), paths
@@ -47,9 +45,9 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landed(spark, paths, landing.FEED_LANDED)
 
 
-def stream_daily_value_totals(spark: SparkSession, data_dir: str, allowed_lateness_days: int = 3) -> DataFrame:
+def stream_daily_value_totals(spark: SparkSession, data_dir: str, allowed_lateness_days: int = 3, out_dir: str | None = None) -> DataFrame:
     """Daily debit and credit totals per account and side, late lines set aside."""
-    paths = _paths(spark, "stream_daily_value_totals")
+    paths = _paths(spark, "stream_daily_value_totals", out_dir)
     landing.run_to_end(
         totals.start_daily_totals(
             spark,
@@ -62,9 +60,9 @@ def stream_daily_value_totals(spark: SparkSession, data_dir: str, allowed_latene
     return totals.current_totals(spark, paths)
 
 
-def stream_strict_match(spark: SparkSession, data_dir: str, window_days: int = 3) -> DataFrame:
+def stream_strict_match(spark: SparkSession, data_dir: str, window_days: int = 3, out_dir: str | None = None) -> DataFrame:
     """Strict pairs emitted as both lines arrive within ``window_days`` of each other."""
-    paths = _paths(spark, "stream_strict_match")
+    paths = _paths(spark, "stream_strict_match", out_dir)
     landing.run_to_end(
         pairing.start_strict_pairing(
             spark,

@@ -143,35 +143,15 @@ def daily_net_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Below this estimate a group is counted exactly: with few values, one hash
-# collision in the sketch is already a large relative error.
-EXACT_BELOW = 2_000
+def approx_distinct_references_by_account(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Distinct main references per side and raw account key, from one sketch per group.
 
-
-def approx_distinct_references_by_account(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct main references per side and raw account key.
-
-    Large groups are estimated with HyperLogLog++ (relative standard error
-    ``rsd``); groups whose estimate is below ``EXACT_BELOW`` are counted
-    exactly, which costs a shuffle of only their own lines.
+    The sketches are nearly exact for small groups; for large ones the relative
+    standard error is about ``1 / sqrt(2 ** log2_buckets)``.
     """
-    lines = _lines(spark, data_dir)
-    key = ["side", "account_key"]
-    approx = lines.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("reference_1", rsd).alias("_estimate"),
-    )
-    small = broadcast_if_small(approx.where(F.col("_estimate") < EXACT_BELOW).select(
-        F.col("side").alias("_s"), F.col("account_key").alias("_k")))
-    exact = (
-        lines.join(small, (F.col("side") == F.col("_s")) & F.col("account_key").eqNullSafe(F.col("_k")))
-        .groupBy(*key)
-        .agg(F.count_distinct("reference_1").alias("_exact"))
-        .select(F.col("side").alias("_s"), F.col("account_key").alias("_k"), "_exact")
-    )
-    joined = approx.join(exact, (F.col("side") == F.col("_s")) & F.col("account_key").eqNullSafe(F.col("_k")), "left")
-    return joined.select(
-        *key, "line_count", F.coalesce("_exact", "_estimate").cast("bigint").alias("distinct_refs")
+    sketch = F.hll_sketch_agg("reference_1", F.lit(log2_buckets))
+    return _lines(spark, data_dir).groupBy("side", "account_key").agg(
+        F.count(F.lit(1)).alias("line_count"), F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_refs")
     )
 
 

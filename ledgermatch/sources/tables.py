@@ -38,8 +38,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_glob(data_dir: str, name: str) -> str:
-    """A glob matching the table's landed parquet files, for streaming sources."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """The table's path as a glob that matches nothing else, for streaming sources."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

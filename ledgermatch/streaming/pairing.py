@@ -6,7 +6,8 @@ USD scope) and joined stream to stream. Each of the three standard matching rule
 one equi-join on all of its terms plus an arrival-time bound
 (``|gl.loaded_at - swift.loaded_at| <= window``); rule ``r`` keeps only pairs
 no earlier rule covers, so each pair is emitted once. Watermarks on
-``loaded_at`` on both sides let the join drop state older than the window.
+``loaded_at`` on both sides let the join drop state older than the window plus
+``watermark``; lines that arrive later than that behind the newest are not paired.
 Pairs are appended to a parquet sink, whose commit log makes the output
 exactly once across restarts.
 """
@@ -39,7 +40,7 @@ def start_strict_pairing(
     account_map: DataFrame,
     paths: LandingPaths,
     window_days: int = 3,
-    watermark: str = "1 day",
+    watermark: str = "60 days",
     available_now: bool = True,
     max_files: int | None = None,
     partitions: int | None = None,
@@ -54,8 +55,8 @@ def start_strict_pairing(
     g = gl_in.select(*[F.col(c).alias(f"g_{c}") for c in gl_cols]).withWatermark("g_loaded_at", watermark)
     s = swift_in.select(*[F.col(c).alias(f"s_{c}") for c in swift_cols]).withWatermark("s_loaded_at", watermark)
     in_window = F.col("s_loaded_at").between(
-        F.col("g_loaded_at") - F.expr(f"INTERVAL {window_days} DAYS"),
-        F.col("g_loaded_at") + F.expr(f"INTERVAL {window_days} DAYS"),
+        F.col("g_loaded_at") - F.expr(f"INTERVAL {24 * window_days} HOURS"),
+        F.col("g_loaded_at") + F.expr(f"INTERVAL {24 * window_days} HOURS"),
     )
     parts = []
     for rule, (g_ref, s_ref) in enumerate(REFERENCE_PAIRS):

@@ -34,3 +34,10 @@ def test_components_match_union_find(spark):
     want = _union_find(edges)
     # The least node of each component names it.
     assert got == {n: min(m for m in want if want[m] == want[n]) for n in want}
+
+
+def test_long_chain_with_low_nodes_at_both_ends(spark):
+    order = [0, *range(2, 500), 1]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == 500 and {r.component for r in found} == {0}

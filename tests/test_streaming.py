@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from ledgermatch.plans import landing as landing_jobs
 from ledgermatch.streaming import landing, totals
 from tests.builders import gl_rows, swift_rows
 
@@ -98,3 +99,8 @@ def test_strict_pairing_across_batches_respects_the_window(spark, scratch):
     landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths, max_files=1))
     got = [(r["gl_feed_file_name"], r["swift_feed_file_name"], r["rule_1"]) for r in pairing.emitted_pairs(spark, paths).collect()]
     assert got == [("G1", "S1", True)]
+
+
+def test_landing_job_goes_on_in_its_folder(spark, data_root, scratch):
+    first = landing_jobs.ingest_gl_feed(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/landed").count()
+    assert landing_jobs.ingest_gl_feed(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/landed").count() == first > 0
