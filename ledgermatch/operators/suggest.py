@@ -15,23 +15,24 @@ pairs: a matched key group with ``g`` ledger and ``s`` statement lines holds
 ``g_dr * s_dr + g_cr * s_cr``, and those within ``d`` days are counted by
 joining per-day counts with per-day counts shifted by ``-d .. d``.
 
-Candidates come from blocking keys on the account: the same absolute amount,
-the same amount and value date, or the same reference (trimmed and
-upper-cased). A key value proposes a pair only when it singles out one open
-line on each side; values carried by several lines, such as placeholder
-references or a round amount booked many times, identify nothing, so no
-block pairs all lines that share them.
+Candidates share an absolute amount or a reference (trimmed and upper-cased) on
+one account. A value carried by many lines doesn't pair them all: each break is
+offered the statement lines nearest to it by value date, and the one at its own
+position in date order. So every break that shares a value gets candidates, and
+their number grows with the number of breaks.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
 from ledgermatch.operators.cascade import DEFAULT_RULES, UNMATCHED
+from ledgermatch.operators.numbering import number_within_groups
 
 FEATURES = ("amount_equal", "amount_close", "reference_equal", "sign_equal", "date_close")
 
@@ -91,15 +92,9 @@ def _rates(lines: DataFrame, group_keys: list[str], population: DataFrame) -> di
         .select(*group_keys, F.date_add("value_day", F.col("_shift")).alias("value_day"), "_r")
     )
     dates = _pair_totals(gl_days, sw_days, [*group_keys, "value_day"])
-    row = total.crossJoin(signs.withColumnRenamed("_pairs", "_signs")).crossJoin(
-        dates.withColumnRenamed("_pairs", "_dates")
-    ).first()
-    n = float(row["_pairs"] or 0)
-    return {
-        "pairs": n,
-        "sign_equal": float(row["_signs"] or 0),
-        "date_close": float(row["_dates"] or 0),
-    }
+    named = {"pairs": total, "sign_equal": signs, "date_close": dates}
+    rows = reduce(DataFrame.union, [df.select(F.lit(name).alias("name"), "_pairs") for name, df in named.items()])
+    return {r["name"]: float(r["_pairs"] or 0) for r in rows.collect()}
 
 
 def _smoothed(hits: float, n: float) -> float:
@@ -137,7 +132,7 @@ def learn_weights(lines: DataFrame) -> dict[str, tuple[float, float]]:
     }
     un = {
         "amount_equal": _smoothed(amount_pairs, u["pairs"]),
-        "amount_close": _smoothed(amount_pairs, u["pairs"]),
+        "amount_close": _smoothed(_close_pairs(breaks, amount_pairs), u["pairs"]),
         "reference_equal": _smoothed(ref_pairs, u["pairs"]),
         "sign_equal": _smoothed(u["sign_equal"], u["pairs"]),
         "date_close": _smoothed(u["date_close"], u["pairs"]),
@@ -154,71 +149,49 @@ def _count_pairs(population: DataFrame, keys: list[str]) -> float:
     return float(_pair_totals(gl, sw, keys).first()["_pairs"] or 0)
 
 
-LINE = ("feed_file_name", "line_no")
-
-# Blocking keys. A key value proposes a pair only when it picks out exactly
-# one open line on each side of the account, so every key value yields at
-# most one pair and no block ever pairs all lines that share a common value.
-BLOCKS = (
-    ("account_number", "dc_amount"),
-    ("account_number", "dc_amount", "value_day"),
-    ("account_number", "ref"),
-)
+def _close_pairs(breaks: DataFrame, equal: float) -> float:
+    """About how many pairs differ in amount by at most ``CLOSE_SHARE``.
 
+    Amounts are counted in steps of that share. A line's own step and its two
+    neighbours span three steps, of which the amounts close to it take two.
+    """
+    step = F.floor(F.log("dc_amount") / math.log(1 + CLOSE_SHARE))
+    near = F.when(F.col("side") == SIDE_GL, F.array(step)).otherwise(F.array(step - 1, step, step + 1))
+    around = _count_pairs(breaks.withColumn("_step", F.explode(near)), ["account_number", "_step"])
+    return max(0.0, around * 2 / 3 - equal)
 
-def _alone(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Per key value, the one line carrying it, where exactly one line does.
 
-    An aggregate (combined map-side), so a value shared by many lines costs
-    one partial row per task.
-    """
-    present = lines
-    for k in key:
-        present = present.where(F.col(k).isNotNull())
-    return (
-        present.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*LINE)).alias("_line"))
-        .where(F.col("_n") == 1)
-        .select(*key, "_line")
-    )
+LINE = ("feed_file_name", "line_no")
 
 
 def candidates(breaks: DataFrame) -> DataFrame:
-    """Open ledger x open statement pairs on one account that some blocking key
-    value singles out on both sides; each pair once."""
+    """Open ledger lines with nearby open statement lines that share an amount or
+    a reference on the account; each pair once, with ``g_`` and ``s_`` columns."""
     # One row per line and account: copies of a line are the same line.
     lines = breaks.dropDuplicates(["side", *LINE, "account_number"])
-    with_refs = lines.select(
-        "*", F.explode(F.array_distinct(F.array("ref_a", "ref_b"))).alias("ref")
+    values = F.array(
+        F.concat(F.lit("amount "), F.col("dc_amount").cast("string")),
+        *(F.concat(F.lit("reference "), F.col(ref)) for ref in ("ref_a", "ref_b")),
     )
-    pairs = None
-    for key in BLOCKS:
-        source = with_refs if "ref" in key else lines
-        gl = _alone(source.where(F.col("side") == SIDE_GL), key).withColumnRenamed("_line", "_g")
-        sw = _alone(source.where(F.col("side") == SIDE_SWIFT), key).withColumnRenamed("_line", "_s")
-        found = gl.join(sw, list(key)).select(
-            "account_number",
-            F.col("_g.feed_file_name").alias("g_feed_file_name"),
-            F.col("_g.line_no").alias("g_line_no"),
-            F.col("_s.feed_file_name").alias("s_feed_file_name"),
-            F.col("_s.line_no").alias("s_line_no"),
-        )
-        pairs = found if pairs is None else pairs.unionByName(found)
-    pairs = pairs.distinct()
-
-    def prefixed(df: DataFrame, p: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(f"{p}{c}") for c in df.columns])
-
-    g = prefixed(lines.where(F.col("side") == SIDE_GL), "g_")
-    s = prefixed(lines.where(F.col("side") == SIDE_SWIFT), "s_")
-    return (
-        pairs.join(g, [pairs["g_feed_file_name"] == g["g_feed_file_name"], pairs["g_line_no"] == g["g_line_no"],
-                       pairs["account_number"] == g["g_account_number"]])
-        .drop(pairs["g_feed_file_name"]).drop(pairs["g_line_no"])
-        .join(s, [pairs["s_feed_file_name"] == s["s_feed_file_name"], pairs["s_line_no"] == s["s_line_no"],
-                  pairs["account_number"] == s["s_account_number"]])
-        .drop(pairs["s_feed_file_name"]).drop(pairs["s_line_no"]).drop(pairs["account_number"])
+    keyed = lines.withColumn("_value", F.explode(F.array_distinct(F.array_compact(values)))).select(
+        "*",
+        F.struct("account_number", "_value").alias("_key"),
+        F.struct("account_number", "_value", "side").alias("_own"),
     )
+    order = [F.col(c) for c in ("value_day", "side", *LINE)]
+    ranked = number_within_groups(number_within_groups(keyed, "_key", order, "_among_all"), "_own", order, "_nth")
+
+    def one_side(side: str, prefix: str) -> DataFrame:
+        own = ranked.where(F.col("side") == side)
+        return own.select("_key", "_among_all", "_nth", *(F.col(c).alias(prefix + c) for c in breaks.columns))
+
+    # So many statement lines with the same value come before the break.
+    before = F.col("_among_all") - F.col("_nth")
+    places = F.array_distinct(F.array(before - 1, before, before + 1, before + 2, F.col("_nth")))
+    g = one_side(SIDE_GL, "g_").withColumn("_place", F.explode(places)).drop("_among_all", "_nth")
+    s = one_side(SIDE_SWIFT, "s_").withColumnRenamed("_nth", "_place").drop("_among_all")
+    ends = [f"{prefix}{c}" for prefix in ("g_", "s_") for c in ("account_number", *LINE)]
+    return g.join(s, ["_key", "_place"]).drop("_key", "_place").dropDuplicates(ends)
 
 
 def score_candidates(cands: DataFrame, weights: dict[str, tuple[float, float]], top: int = 5) -> DataFrame:

@@ -38,30 +38,32 @@ def test_pair_rates_equal_brute_force(spark):
     assert rates["date_close"] == sum(abs((g[7] - s[7]).days) <= suggest.DATE_DAYS for g, s in pairs)
 
 
-def test_candidates_are_the_blocked_pairs(spark):
+def test_every_break_gets_its_nearest_lines(spark):
     df, rows = _lines(spark)
     got = {(r["g_line_no"], r["s_line_no"]) for r in suggest.candidates(df).collect()}
+    sharing = {}
+    for g, s in itertools.product(rows, rows):
+        if g[0] == SIDE_GL and s[0] == SIDE_SWIFT and g[3] == s[3] and (g[5] == s[5] or g[8] == s[8]):
+            sharing.setdefault(g[2], {})[s[2]] = abs((g[7] - s[7]).days)
+    assert {g for g, _ in got} == set(sharing)
+    for g, days in sharing.items():
+        offered = [days[s] for own, s in got if own == g]  # fails on a line that shares nothing
+        assert min(offered) == min(days.values())
 
-    def keys(r, block):
-        values = []
-        for ref in ([r[8], r[9]] if "ref" in block else [None]):
-            v = {"account_number": r[3], "dc_amount": r[5], "value_day": r[7], "ref": ref}
-            key = tuple(v[k] for k in block)
-            if None not in key:
-                values.append(key)
-        return set(values)
-
-    want = set()
-    for block in suggest.BLOCKS:
-        carriers = {}
-        for r in rows:
-            for key in keys(r, block):
-                carriers.setdefault((r[0], key), set()).add(r[2])
-        for (side, key), lines in carriers.items():
-            other = carriers.get((SIDE_SWIFT, key))
-            if side == SIDE_GL and len(lines) == 1 and other is not None and len(other) == 1:
-                want.add((next(iter(lines)), next(iter(other))))
-    assert got == want
+
+def test_common_amount_offers_a_few_lines_to_each_break(spark):
+    day = dt.date(2026, 7, 1)
+    rows = [(side, "F", i, "A", "Unmatched", Decimal(100), "Dr", day, None, None)
+            for side in (SIDE_GL, SIDE_SWIFT) for i in range(200)]
+    found = suggest.candidates(spark.createDataFrame(rows, SCHEMA)).select("g_line_no", "s_line_no").collect()
+    assert {r[0] for r in found} == {r[1] for r in found} == set(range(200))
+    assert len(found) <= 5 * 200
+
+
+def test_weights_of_two_lines(spark):
+    day = dt.date(2026, 7, 1)
+    rows = [(side, "F", 1, "A", "Unmatched", Decimal(5), "Dr", day, "X", "Y") for side in (SIDE_GL, SIDE_SWIFT)]
+    assert set(suggest.learn_weights(spark.createDataFrame(rows, SCHEMA))) == set(suggest.FEATURES)
 
 
 def test_held_out_matches_rank_first(spark, data_root):
