@@ -11,6 +11,8 @@ within one (absolute amount, mapped currency) group: every standard matching rul
 requires both to be equal, so lines of different groups never affect each
 other. A run therefore relabels just the groups its new lines touch, plus
 the new lines themselves, and keeps every other row of the table as it is.
+A line whose mapped account or currency changed counts as new in its new group
+and as gone from its old one. Keys that the input no longer gives are removed.
 With rules that do not all share those terms, every line is relabelled.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators import prepare
 from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule, label_cascade
 from ledgermatch.plans import matching
-from ledgermatch.session import broadcast_if_small, new_run_dir
+from ledgermatch.session import broadcast_if_small, new_run_dir, stage
 from ledgermatch.sources import tables
 
 STATUS_KEY = ("side", "feed_file_name", "line_no", "account_number")
@@ -51,9 +53,9 @@ def current_status(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/v={versions[-1]}")
 
 
-def _key_match(left: DataFrame, right: DataFrame) -> F.Column:
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str] = STATUS_KEY) -> F.Column:
     cond = None
-    for k in STATUS_KEY:
+    for k in columns:
         term = left[k].eqNullSafe(right[k])
         cond = term if cond is None else cond & term
     return cond
@@ -67,12 +69,15 @@ def _commit(spark: SparkSession, table: str, rows: DataFrame) -> int:
     return version
 
 
-def merge_status(spark: SparkSession, table: str, labels: DataFrame) -> int:
+def merge_status(spark: SparkSession, table: str, labels: DataFrame, keys: DataFrame | None = None) -> int:
     """Merge ``labels`` into the table by key (null account numbers are values):
-    keys present in ``labels`` take its values, other keys are kept."""
+    keys present in ``labels`` take its values, other keys are kept. Given
+    ``keys``, all keys that the input holds, those not among them are removed."""
     fresh = labels.select(*STATUS_COLUMNS).dropDuplicates(list(STATUS_KEY))
     current = current_status(spark, table)
-    merged = fresh if current is None else current.join(fresh, _key_match(current, fresh), "left_anti").unionByName(fresh)
+    if current is not None and keys is not None:
+        current = current.join(keys, _same(current, keys), "left_semi")
+    merged = fresh if current is None else current.join(fresh, _same(current, fresh), "left_anti").unionByName(fresh)
     return _commit(spark, table, merged)
 
 
@@ -100,16 +105,24 @@ def upsert_run(
     gl_rows = prepare.cascade_gl(gl, amap).rows
     swift_rows = prepare.cascade_swift(swift, amap)
     current = current_status(spark, table)
-    if current is not None and _groups_are_shared(rules):
-        both = gl_rows.select(F.lit("NOSTRO_GL").alias("side"), *STATUS_KEY[1:], *GROUP).unionByName(
+    both = stage(
+        gl_rows.select(F.lit("NOSTRO_GL").alias("side"), *STATUS_KEY[1:], *GROUP).unionByName(
             swift_rows.select(F.lit("NOSTRO_SWIFT").alias("side"), *STATUS_KEY[1:], *GROUP)
-        )
-        new = both.join(current, _key_match(both, current), "left_anti")
+        ).distinct(),
+        "upsert_match_status", "keys",
+    )
+    if current is not None and _groups_are_shared(rules):
+        state = (*STATUS_KEY, *GROUP)
+        new = stage(both.join(current, _same(both, current, state), "left_anti"), "upsert_match_status", "new")
+        gone = current.join(both, _same(current, both, state), "left_anti")
         touched = broadcast_if_small(
-            new.where(F.col("dc_amount").isNotNull() & F.col("account_currency").isNotNull())
-            .select(*[F.col(c).alias(f"_t_{c}") for c in GROUP]).distinct()
+            stage(
+                new.select(*GROUP).union(gone.select(*GROUP)).dropna()
+                .select(*[F.col(c).alias(f"_t_{c}") for c in GROUP]).distinct(),
+                "upsert_match_status", "touched",
+            )
         )
-        new_keys = new.select(*[F.col(k).alias(f"_n_{k}") for k in STATUS_KEY]).withColumn("_new", F.lit(True))
+        new_keys = new.select(*[F.col(k).alias(f"_n_{k}") for k in STATUS_KEY]).distinct().withColumn("_new", F.lit(True))
 
         def affected(rows: DataFrame, side: str) -> DataFrame:
             in_group = rows.join(
@@ -129,7 +142,7 @@ def upsert_run(
                                carry=matching.CASCADE_CARRY)
     else:
         labels = label_cascade(gl_rows, swift_rows, rules, carry=matching.CASCADE_CARRY)
-    return merge_status(spark, table, labels.select(*STATUS_COLUMNS))
+    return merge_status(spark, table, labels.select(*STATUS_COLUMNS), both)
 
 
 DEFAULT_RUNS = (
@@ -139,11 +152,15 @@ DEFAULT_RUNS = (
 
 
 def upsert_match_status(
-    spark: SparkSession, data_dir: str, runs: Sequence[dt.datetime | None] = DEFAULT_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[dt.datetime | None] = DEFAULT_RUNS,
+    table: str | None = None,
 ) -> DataFrame:
     """Runs the merge once per landing cut-off (the last over everything landed)
-    and returns the table after the last run."""
-    table = new_run_dir(spark, "upsert_match_status")
+    and returns the table after the last run. Given the ``table`` folder of an
+    earlier call, it goes on from there; without one, it starts a new table."""
+    table = table or new_run_dir(spark, "upsert_match_status")
     for landed_by in runs:
         upsert_run(spark, data_dir, table, landed_by)
     return current_status(spark, table).select(*STATUS_COLUMNS)

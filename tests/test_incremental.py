@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgermatch.plans import incremental, matching
 
 UTC = dt.timezone.utc
@@ -40,3 +42,22 @@ def test_restart_after_uncommitted_write(spark, data_root, scratch):
     full = matching.cascade_labels(spark, folder).select(*incremental.STATUS_COLUMNS).dropDuplicates(
         list(incremental.STATUS_KEY))
     assert _rows(incremental.current_status(spark, table)) == _rows(full)
+
+
+def test_mapping_changes_reach_the_table(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    table = os.path.join(scratch, "status_of_changing_map")
+    amap = spark.read.parquet(os.path.join(source, "account_map.parquet"))
+    # An entity without its mapping rows, then all rows, then other currencies.
+    some = F.xxhash64("sierra_account_numbers") % 3 == 0
+    currency = F.when(some, F.lit("USD")).otherwise(F.col("account_currency"))
+    for step, mapping in enumerate((amap.where(~some), amap, amap.withColumn("account_currency", currency))):
+        folder = os.path.join(scratch, f"map_{step}")
+        mapping.dropDuplicates(["sierra_account_numbers"]).dropDuplicates(["account_number"]).write.parquet(
+            os.path.join(folder, "account_map.parquet"))
+        for name in ("gl_entries", "swift_lines"):
+            spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        got = incremental.upsert_match_status(spark, folder, [None], table)
+        full = matching.cascade_labels(spark, folder).select(*incremental.STATUS_COLUMNS).dropDuplicates(
+            list(incremental.STATUS_KEY))
+        assert _rows(got) == _rows(full)
