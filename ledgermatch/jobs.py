@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "matcher_disagreement": matching.matcher_disagreement,
     "enriched_feed_lines": matching.enriched_feed_lines,
     "suggest_counterparts_for_breaks": matching.suggest_counterparts_for_breaks,
+    "reversal_detection": matching.reversal_detection,
     "match_groups": graphs.match_groups,
     "upsert_match_status": incremental.upsert_match_status,
     "account_summary": reports.account_summary,
@@ -52,6 +53,7 @@ JOBS: dict[str, Job] = {
     "daily_net_difference": quality.daily_net_difference,
     "approx_distinct_references_by_account": quality.approx_distinct_references_by_account,
     "approx_amount_quantiles_by_currency": quality.approx_amount_quantiles_by_currency,
+    "statement_balance_check": quality.statement_balance_check,
     "ingest_gl_feed": landing.ingest_gl_feed,
     "ingest_swift_feed": landing.ingest_swift_feed,
     "stream_ingest_feeds": landing.stream_ingest_feeds,

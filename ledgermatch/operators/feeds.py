@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL
-from ledgermatch.functions import amount_is_bad
+from ledgermatch.functions import amount_is_bad, parse_amount
 from ledgermatch.functions.dates import utc_date
 from ledgermatch.sources.tables import LINE_KEY, distinct_lines
 
@@ -145,3 +145,37 @@ def problem_codes(row_checks: dict[str, Column]) -> Column:
     """Sorted array of the codes whose check holds."""
     codes = F.array(*[F.when(cond, F.lit(code)) for code, cond in row_checks.items()])
     return F.array_sort(F.filter(codes, lambda c: c.isNotNull()))
+
+
+def statement_balances(swift: DataFrame) -> DataFrame:
+    """Per statement: does the opening balance plus all lines give the closing balance?
+
+    A statement is the lines that share file, account and closing date. It is
+    ``incomplete`` when its lines disagree on a balance, or a balance or an
+    amount can't be read.
+    """
+    lines = swift.select(
+        *LINE_KEY, "nostro_account", F.col("closing_balance_date").alias("statement_date"),
+        *(parse_amount(F.col(c)).alias(c) for c in ("amount", "opening_balance", "closing_balance")),
+    ).distinct()
+
+    def agreed(balance: str) -> Column:
+        same = (F.count(balance) == F.count(F.lit(1))) & (F.min(balance) == F.max(balance))
+        return F.when(same, F.min(balance)).alias(balance)
+
+    totals = lines.groupBy("feed_file_name", "nostro_account", "statement_date").agg(
+        agreed("opening_balance"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("lines_total"),
+        agreed("closing_balance"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("amount").isNull()).alias("unreadable_lines"),
+    )
+    difference = F.col("opening_balance") + F.col("lines_total") - F.col("closing_balance")
+    status = (
+        F.when(F.col("difference").isNull() | (F.col("unreadable_lines") > 0), "incomplete")
+        .when(F.col("difference") == 0, "balanced").otherwise("unbalanced")
+    )
+    return totals.withColumn("difference", difference.cast("decimal(38,4)")).select(
+        "feed_file_name", "nostro_account", "statement_date", "opening_balance", "lines_total", "closing_balance",
+        "difference", "line_count", "unreadable_lines", status.alias("status"),
+    )

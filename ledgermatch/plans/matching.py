@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT, SIDES
-from ledgermatch.functions import parse_gl_value_date, parse_swift_value_date
+from ledgermatch.functions import parse_amount, parse_gl_value_date, parse_swift_value_date
 from ledgermatch.operators import prepare
 from ledgermatch.operators.cascade import DEFAULT_RULES, UNMATCHED, MatchRule, label_cascade
 from ledgermatch.operators.enrich import GL_MAP_KEY, SWIFT_MAP_KEY, enrich_first
+from ledgermatch.operators.reversals import pair_reversals
 from ledgermatch.operators.strict import (
     MATCHED,
     label_strict,
@@ -505,3 +506,25 @@ def suggest_counterparts_for_breaks(spark: SparkSession, data_dir: str, top: int
     weights = suggest.learn_weights(lines)
     breaks = lines.where(F.col("matching_rule") == UNMATCHED)
     return suggest.score_candidates(suggest.candidates(breaks), weights, top)
+
+
+# ---------------------------------------------------------------- reversals
+
+
+def reversal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of entries that cancel each other, among the lines the cascade left
+    open on all their accounts and the correction entries."""
+    gl, swift, amap = _inputs(spark, data_dir)
+    labelled = cascade_rows(gl, swift, amap, carry=("entity_id", "nostro_account", "cash_amt", "amount"))
+    line = ("side", "feed_file_name", "line_no")
+    # Rows of one line differ only in their mapping and label.
+    feed = labelled.groupBy(*line).agg(
+        F.bool_and(F.col("matching_rule") == UNMATCHED).alias("_open"),
+        F.first(F.coalesce("entity_id", "nostro_account")).alias("account_key"),
+        F.first(F.coalesce("trans_num", "transation_reference")).alias("reference"),
+        F.first(F.coalesce("cash_amt", "amount")).alias("amount"),
+    ).where("_open").drop("_open").withColumn("is_correction", F.lit(False))
+    corrections = tables.correction_entries(spark, data_dir).select(
+        *line, "account_key", F.col("related_reference").alias("reference"), "amount", F.lit(True).alias("is_correction")
+    ).distinct()
+    return pair_reversals(feed.unionByName(corrections).withColumn("amount", parse_amount(F.col("amount"))))

@@ -167,3 +167,9 @@ def approx_amount_quantiles_by_currency(spark: SparkSession, data_dir: str, accu
         "line_count",
         *[F.col("_q")[i].cast("decimal(22,4)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements whose lines don't lead from the opening to the closing balance,
+    which points to missing or altered lines; balanced ones are listed too."""
+    return feeds.statement_balances(tables.swift_lines(spark, data_dir))

@@ -66,6 +66,10 @@ def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_manifest")
 
 
+def correction_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "correction_entries")
+
+
 def gl_as_lines(gl: DataFrame) -> DataFrame:
     """Ledger rows in the side-neutral line shape used by the feed checks."""
     return gl.select(

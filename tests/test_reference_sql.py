@@ -17,7 +17,7 @@ import pytest
 from ledgermatch.jobs import JOBS
 from ledgermatch.plans.oracles import reference_sql
 
-TABLES = ("account_map", "gl_entries", "swift_lines", "ledger_status", "feed_manifest")
+TABLES = ("account_map", "gl_entries", "swift_lines", "ledger_status", "feed_manifest", "correction_entries")
 
 
 def _norm(v):
