@@ -23,6 +23,7 @@ import functools
 import json
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,6 +46,19 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the one space before it, or a run of spaces. A byte-level
 #: vocabulary never merges tokens across these pieces.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: A word of Latin letters and the ASCII punctuation after it. Tokens never merge across these either.
+_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the
+    letters from U+0100 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
 class Encoder(dict):
@@ -62,14 +76,27 @@ class Encoder(dict):
             and spec.get("normalizer") is None and spec.get("truncation") is None and spec.get("padding") is None
         )
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
+        self.model, self.letters = self.tokenizer.model, byte_letters()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def word(self, word: str) -> bytes:
+        """Ids of letters alone, which need no further splitting and so go straight to the model."""
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = self.whole(piece)
+        found = _WORD.fullmatch(piece)
+        if found is None:
+            ids = self.whole(piece)
+        elif found[2]:
+            ids = self[found[1]] + self[found[2]]
+        else:
+            ids = self.word(piece)
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -18,7 +18,8 @@ def test_pieces_encode_like_whole_texts():
     with open(PATH, encoding="utf-8") as f:
         encoder = Encoder(f.read())
     whole = Tokenizer.from_file(PATH)
-    texts = ["", " ", "a  b\n\n c\t d's we'll  ", "\x1fa\x1c b\x85c d  e　f", "x<|endoftext|> y", "Ünï 12 34!? \r\n\r\nz", "\n b \n"]
+    texts = ["", " ", "a  b\n\n c\t d's we'll  ", "\x1fa\x1c b\x85c d  e　f", "x<|endoftext|> y", "Ünï 12 34!? \r\n\r\nz", "\n b \n",
+             "Don't 'tis (so-called) x_y, Čapek's ÀÉ÷×. end...' ' a' ŉ ß?! ǅ ʼn"]
     for text in texts:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
         assert encoder.encode(text) == ids.tobytes(), text
