@@ -29,7 +29,8 @@ def amount_is_bad(text: Column, empty_is_bad: bool = False) -> Column:
     """Text present but unreadable. Never null.
 
     ``empty_is_bad`` decides whether blank text counts as unreadable (the
-    matchers quarantine it) or as a missing amount (landing keeps it as null).
+    strict matcher quarantines it) or as a missing amount (the cascade and landing
+    keep it as null).
     """
     t = _trimmed(text)
     unreadable = ~F.coalesce(t.rlike(AMOUNT_PATTERN), F.lit(False))

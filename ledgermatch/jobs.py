@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.plans import graphs, incremental, landing, matching, quality, reports, statements
+from ledgermatch.plans import counterparts, graphs, incremental, landing, matching, quality, reports, statements
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,8 @@ JOBS: dict[str, Job] = {
     "enriched_feed_lines": matching.enriched_feed_lines,
     "suggest_counterparts_for_breaks": matching.suggest_counterparts_for_breaks,
     "reversal_detection": matching.reversal_detection,
+    "pair_lines_one_to_one": counterparts.pair_lines_one_to_one,
+    "propose_account_mappings": counterparts.propose_account_mappings,
     "match_groups": graphs.match_groups,
     "upsert_match_status": incremental.upsert_match_status,
     "account_summary": reports.account_summary,
@@ -38,6 +40,7 @@ JOBS: dict[str, Job] = {
     "approx_open_age_quantiles": reports.approx_open_age_quantiles,
     "ledger_vocabulary_audit": reports.ledger_vocabulary_audit,
     "ledger_status_from_cascade": reports.ledger_status_from_cascade,
+    "carry_forward_from_cascade": reports.carry_forward_from_cascade,
     "cascade_account_summary": reports.cascade_account_summary,
     "cascade_ageing_report": reports.cascade_ageing_report,
     "currency_statement": statements.currency_statement,

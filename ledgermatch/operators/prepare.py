@@ -1,7 +1,8 @@
 """Feed preparation for the matchers: amount reading, quarantine, enrichment.
 
 Both matchers read the ledger's ``cash_amt`` and the statement's ``amount``.
-Text that is present but unreadable sends a ledger row to quarantine; a
+Text that is present but unreadable sends a ledger row to quarantine (blank
+text is a missing amount to the cascade, unreadable to the strict matcher); a
 statement row with unreadable text stays, with a null amount (cascade) or is
 quarantined as well (strict matcher).
 """
@@ -30,8 +31,8 @@ class Prepared:
     quarantine: DataFrame
 
 
-def _split(df: DataFrame, text_col: str) -> Prepared:
-    bad = amount_is_bad(F.col(text_col), empty_is_bad=True)
+def _split(df: DataFrame, text_col: str, empty_is_bad: bool = True) -> Prepared:
+    bad = amount_is_bad(F.col(text_col), empty_is_bad)
     quarantine = df.where(bad).withColumn("reason", F.lit("bad_amount_text"))
     return Prepared(df.where(~bad), quarantine)
 
@@ -50,7 +51,7 @@ def _with_amounts(df: DataFrame, text_col: str, three_way: bool) -> DataFrame:
 
 def cascade_gl(gl: DataFrame, account_map: DataFrame) -> Prepared:
     """Ledger rows for the cascade: every mapping row of the entity, two-way Dr/Cr."""
-    split = _split(gl, "cash_amt")
+    split = _split(gl, "cash_amt", empty_is_bad=False)
     rows = enrich_all(split.rows, account_map, "entity_id", GL_MAP_KEY)
     return Prepared(_with_amounts(rows, "cash_amt", three_way=False), split.quarantine)
 

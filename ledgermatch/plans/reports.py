@@ -195,6 +195,19 @@ def ledger_status_from_cascade(spark: SparkSession, data_dir: str, as_of: dt.dat
     return spark.read.parquet(path).select(*BRIDGE_COLUMNS)
 
 
+def carry_forward_from_cascade(spark: SparkSession, data_dir: str, statement_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The consolidated ledger from the cascade's labels, with breaks dated before
+    ``statement_date`` carried forward. Writes the ledger and the account summary over it."""
+    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), statement_date)
+    carried = F.coalesce((F.col("matching_status") == ledger.UNMATCHED) & (F.col("ageing") > 0), F.lit(False))
+    out_dir = new_run_dir(spark, "carry_forward_from_cascade")
+    sinks.write_table(rows.withColumn("carry_forward", F.when(carried, "Y").otherwise("N")), f"{out_dir}/ledger")
+    written = spark.read.parquet(f"{out_dir}/ledger").select(*BRIDGE_COLUMNS)
+    summary = ledger.account_summary(written, amount_type="decimal(38,4)")
+    sinks.write_report(summary, ["GL_NUMBER", "SOURCE", *ledger.SUMMARY_HEADINGS], f"{out_dir}/summary")
+    return written
+
+
 def cascade_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account summary measures computed from the cascade's labels."""
     rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir))

@@ -9,7 +9,7 @@ WITH gl AS (
            CAST(TRY_CAST(trim(g.cash_amt) AS DOUBLE) AS DECIMAL(22,4)) AS amount
     FROM gl_entries g
     LEFT JOIN account_map m ON g.entity_id = m.sierra_account_numbers
-    WHERE g.cash_amt IS NULL
+    WHERE g.cash_amt IS NULL OR trim(g.cash_amt) = ''
        OR regexp_full_match(trim(g.cash_amt), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
 ),
 sw AS (
