@@ -77,6 +77,8 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, shingles: np.ndarray, known: np.ndarray, least: float) -> dict[int, tuple]:
         """The best window of a document for each item that it holds: item -> (similarity, first, length)."""
+        if not known.any():
+            return {}
         edge = np.flatnonzero(np.diff(np.concatenate(([0], known.astype(np.int8), [0]))))
         begins, ends = edge[::2], edge[1::2] + min(SHINGLE_WORDS, len(words)) - 1
         best: dict[int, tuple] = {}

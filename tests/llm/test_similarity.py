@@ -79,3 +79,12 @@ def test_passages_are_found_and_clean_documents_left_alone(spark, docs, no_docs)
     assert kept & {0, 7, 20, 21, None} == set() and {23, 24, 25} <= kept
     assert find_passages(docs, benchmark).count() == 0 and find_passages(no_docs, benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_an_item_split_between_two_neighbouring_rows(spark):
+    item = prose(510, 30)
+    first, rest = " ".join(item.split()[:3]), " ".join(item.split()[3:])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, f"{prose(710, 20)} {first}"), (2, f"{rest} {prose(711, 20)}"), (3, first), (4, rest)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in find_passages(table, benchmark, 0.7).collect()} == {2, 4}
