@@ -8,9 +8,10 @@ each item is filed under every value within one bit of each of its blocks. Pairs
 found are then verified on their five-word shingles, weighted by how rare a
 shingle is among the items.
 
-Only windows that begin or end where a run of shingles known from some item
-begins or ends are fingerprinted. A window without any such shingle has
-similarity 0 to every item, so nothing is lost.
+Only windows that begin or end where the set of items that hold the document's
+shingles changes are fingerprinted. Every run of one item's shingles begins and
+ends at such a place, also within a longer item, and any window can be moved to
+one without losing a shingle that it shares with the item.
 
 Documents are read once per block of items and never shuffled.
 """
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.shingles import SHINGLE_WORDS, flat_lists, shingle_hashes, word_hashes
+from ledgermatch.llm.shingles import SHINGLE_WORDS, flat_lists, scramble, shingle_hashes, word_hashes
 from ledgermatch.llm.text import fresh, same_row
 from ledgermatch.session import stage
 
@@ -47,7 +48,10 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, np.ndarray]]) -> None:
         self.ids = [item_id for item_id, _ in items]
         shingles = [np.unique(shingle_hashes(words)) for _, words in items]
-        self.known, holders = np.unique(np.concatenate(shingles), return_counts=True)
+        self.known, at, holders = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+        #: For each known shingle a hash of the set of items that hold it.
+        self.held_by = np.zeros(len(self.known), np.uint64)
+        np.add.at(self.held_by, at, np.repeat(scramble(np.arange(1, len(items) + 1, dtype=np.uint64)), [len(s) for s in shingles]))
         self.weights = np.log1p(len(items) / holders)
         self.unknown_weight = math.log1p(len(items))
         self.shingles = shingles
@@ -65,6 +69,11 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return self.known[at] == shingles
 
+    def holders(self, shingles: np.ndarray) -> np.ndarray:
+        """A hash of the set of items that hold each shingle, 0 for none."""
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        return np.where(self.known[at] == shingles, self.held_by[at], np.uint64(0))
+
     def weight(self, shingles: np.ndarray) -> float:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return float(np.where(self.known[at] == shingles, self.weights[at], self.unknown_weight).sum())
@@ -75,12 +84,14 @@ class ItemIndex:
         found = {n for block, value in zip(blocks, values) for n in block.get(value, ())}
         return [n for n in found if int(self.prints[n] ^ fingerprint).bit_count() <= RADIUS]
 
-    def search(self, words: np.ndarray, shingles: np.ndarray, known: np.ndarray, least: float) -> dict[int, tuple]:
+    def search(self, words: np.ndarray, shingles: np.ndarray, least: float) -> dict[int, tuple]:
         """The best window of a document for each item that it holds: item -> (similarity, first, length)."""
-        if not known.any():
+        holders = self.holders(shingles)
+        if not holders.any():
             return {}
-        edge = np.flatnonzero(np.diff(np.concatenate(([0], known.astype(np.int8), [0]))))
-        begins, ends = edge[::2], edge[1::2] + min(SHINGLE_WORDS, len(words)) - 1
+        edge = np.concatenate(([0], np.flatnonzero(holders[1:] != holders[:-1]) + 1, [len(holders)]))
+        held = holders[edge[:-1]] != 0
+        begins, ends = edge[:-1][held], edge[1:][held] + min(SHINGLE_WORDS, len(words)) - 1
         best: dict[int, tuple] = {}
         for item_length in self.filed:
             length = min(item_length, len(words))  # a document may hold most of an item and no more
@@ -106,8 +117,7 @@ def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, least:
             hits = np.flatnonzero(index.is_known(shingle_hashes(flat)))
             for d in np.unique(np.searchsorted(starts, hits, side="right") - 1).tolist():
                 words = flat[starts[d] : starts[d + 1]]
-                shingles = shingle_hashes(words)
-                for n, (alike, first, length) in index.search(words, shingles, index.is_known(shingles), least).items():
+                for n, (alike, first, length) in index.search(words, shingle_hashes(words), least).items():
                     rows.append((doc_ids[d].as_py(), index.ids[n], first, length, alike))
         names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
         types = [pa.int64()] * 4 + [pa.float64()]

@@ -88,3 +88,13 @@ def test_an_item_split_between_two_neighbouring_rows(spark):
     rows = [(1, f"{prose(710, 20)} {first}"), (2, f"{rest} {prose(711, 20)}"), (3, first), (4, rest)]
     table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert {r.doc_id for r in find_passages(table, benchmark, 0.7).collect()} == {2, 4}
+
+
+def test_an_item_within_a_longer_one(spark):
+    longer = prose(520, 100).split()
+    items = [(1, " ".join(longer[40:60])), (2, " ".join(longer))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame([(1, f"{prose(720, 20)} {' '.join(longer[30:70])} {prose(721, 20)}")], "doc_id long, text string")
+    found = [(r.item_id, r.first_word, r.similarity) for r in find_passages(table, benchmark).collect()]
+    assert found == [(1, 30, 1.0)]
+    assert drop_contaminated(table, benchmark).count() == 0
