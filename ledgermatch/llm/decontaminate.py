@@ -1,12 +1,10 @@
 """Finding passages of benchmark items in documents.
 
 Windows as long as an item are fingerprinted by SimHash (64 bits, from the
-window's words) and looked up among the items' fingerprints. The lookup is exact
-within a Hamming radius: fingerprints are cut into 8 blocks of 8 bits, and two
-fingerprints at most 15 bits apart differ by at most one bit in some block, so
-each item is filed under every value within one bit of each of its blocks. Pairs
-found are then verified on their five-word shingles, weighted by how rare a
-shingle is among the items.
+window's words) and compared with the fingerprints of all items of that length.
+How many bits may differ follows from the least similarity and the wanted recall
+at it. Pairs found are then verified on their five-word shingles, weighted by how
+rare a shingle is among the items.
 
 Only windows that begin or end where the set of items that hold the document's
 shingles changes are fingerprinted. Every run of one item's shingles begins and
@@ -32,7 +30,8 @@ from ledgermatch.session import stage
 
 #: Items sent to the executors at once, a few tens of MB at most. More items take more passes.
 ITEMS_PER_PASS = 50_000
-RADIUS = 15
+#: Share of the passages just at the least similarity whose fingerprints are near enough.
+RECALL = 0.999
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
@@ -42,10 +41,23 @@ def fingerprints(words: np.ndarray) -> np.ndarray:
     return np.packbits(2 * bits.sum(axis=1, dtype=np.int32) > words.shape[1], axis=-1).view(np.uint64).ravel()
 
 
+def radius_for(similarity: float, recall: float = RECALL) -> int:
+    """How many of 64 bits may differ so that passages at ``similarity`` are found with probability ``recall``.
+
+    Most words differ at a given similarity if they stand together at one end:
+    then as large a share of the words as of the shingles. Each bit differs with
+    the probability that belongs to the angle between the two sums of words.
+    """
+    differs = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    within = np.cumsum([math.comb(64, k) * differs**k * (1 - differs) ** (64 - k) for k in range(65)])
+    return min(64, int(np.searchsorted(within, recall)))
+
+
 class ItemIndex:
-    """Items of up to ``ITEMS_PER_PASS``, by length and by the blocks of their fingerprints."""
+    """Items of up to ``ITEMS_PER_PASS``, by length."""
 
-    def __init__(self, items: list[tuple[int | None, np.ndarray]]) -> None:
+    def __init__(self, items: list[tuple[int | None, np.ndarray]], least: float) -> None:
+        self.least, self.radius = least, radius_for(least)
         self.ids = [item_id for item_id, _ in items]
         shingles = [np.unique(shingle_hashes(words)) for _, words in items]
         self.known, at, holders = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
@@ -56,14 +68,9 @@ class ItemIndex:
         self.unknown_weight = math.log1p(len(items))
         self.shingles = shingles
         self.prints = np.array([fingerprints(words[None, :])[0] for _, words in items], np.uint64)
-        #: length -> block -> value -> items
-        self.filed: dict[int, list[dict[int, list[int]]]] = {}
-        near = [0, *(1 << k for k in range(8))]
-        for n, (_, words) in enumerate(items):
-            blocks = self.filed.setdefault(len(words), [{} for _ in range(8)])
-            for k, value in enumerate(self.prints[n : n + 1].view(np.uint8).tolist()):
-                for flip in near:
-                    blocks[k].setdefault(value ^ flip, []).append(n)
+        lengths = np.array([len(words) for _, words in items])
+        #: length -> items
+        self.filed = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths).tolist()}
 
     def is_known(self, shingles: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -79,12 +86,10 @@ class ItemIndex:
         return float(np.where(self.known[at] == shingles, self.weights[at], self.unknown_weight).sum())
 
     def within_radius(self, length: int, fingerprint: np.uint64) -> list[int]:
-        blocks = self.filed[length]
-        values = np.array([fingerprint], np.uint64).view(np.uint8).tolist()
-        found = {n for block, value in zip(blocks, values) for n in block.get(value, ())}
-        return [n for n in found if int(self.prints[n] ^ fingerprint).bit_count() <= RADIUS]
+        items = self.filed[length]
+        return items[np.bitwise_count(self.prints[items] ^ fingerprint) <= self.radius].tolist()
 
-    def search(self, words: np.ndarray, shingles: np.ndarray, least: float) -> dict[int, tuple]:
+    def search(self, words: np.ndarray, shingles: np.ndarray) -> dict[int, tuple]:
         """The best window of a document for each item that it holds: item -> (similarity, first, length)."""
         holders = self.holders(shingles)
         if not holders.any():
@@ -103,12 +108,12 @@ class ItemIndex:
                         own = np.unique(shingles[start : start + max(1, length - SHINGLE_WORDS + 1)])
                         both = self.weight(np.intersect1d(own, self.shingles[n], assume_unique=True))
                         alike = both / (self.weight(own) + self.weight(self.shingles[n]) - both)
-                        if alike >= least and alike > best.get(n, (0,))[0]:
+                        if alike >= self.least and alike > best.get(n, (0,))[0]:
                             best[n] = (alike, start, length)
         return best
 
 
-def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, least: float):
+def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex):
     for batch in batches:
         flat, starts = flat_lists(batch.column(1))
         doc_ids, rows = batch.column(0), []
@@ -117,7 +122,7 @@ def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, least:
             hits = np.flatnonzero(index.is_known(shingle_hashes(flat)))
             for d in np.unique(np.searchsorted(starts, hits, side="right") - 1).tolist():
                 words = flat[starts[d] : starts[d + 1]]
-                for n, (alike, first, length) in index.search(words, shingle_hashes(words), least).items():
+                for n, (alike, first, length) in index.search(words, shingle_hashes(words)).items():
                     rows.append((doc_ids[d].as_py(), index.ids[n], first, length, alike))
         names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
         types = [pa.int64()] * 4 + [pa.float64()]
@@ -141,8 +146,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_similarity: fl
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == k).collect()
         if part:
-            index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, np.array(r.words, np.int64).view(np.uint64)) for r in part]))
-            hits = rows.mapInArrow(lambda b, index=index: _search_batches(b, index.value, min_similarity), _FOUND)
+            known = [(r.item_id, np.array(r.words, np.int64).view(np.uint64)) for r in part]
+            index = spark.sparkContext.broadcast(ItemIndex(known, min_similarity))
+            hits = rows.mapInArrow(lambda b, index=index: _search_batches(b, index.value), _FOUND)
             found = hits if passes == 1 else found.union(hits)
     return found
 

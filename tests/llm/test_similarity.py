@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from made_up_texts import prose
 
-from ledgermatch.llm.decontaminate import drop_contaminated, find_passages
+from ledgermatch.llm.decontaminate import ItemIndex, drop_contaminated, find_passages
 from ledgermatch.llm.ngram_join import keep_one_of_each, similar_documents
+from ledgermatch.llm.shingles import shingle_hashes
 
 
 def shingles(text: str | None) -> set:
@@ -98,3 +100,15 @@ def test_an_item_within_a_longer_one(spark):
     found = [(r.item_id, r.first_word, r.similarity) for r in find_passages(table, benchmark).collect()]
     assert found == [(1, 30, 1.0)]
     assert drop_contaminated(table, benchmark).count() == 0
+
+
+def test_passages_just_over_the_least_similarity_are_found():
+    rng = np.random.default_rng(1)
+    items = [(k, rng.integers(0, 2**64, 100, dtype=np.uint64)) for k in range(1000)]
+    index = ItemIndex(items, 0.8)
+    found = 0
+    for k, words in items:
+        # Ten new words at one end leave 86 of 96 shingles, a similarity of 86 / 106.
+        text = np.concatenate((rng.integers(0, 2**64, 10, dtype=np.uint64), words[10:]))
+        found += k in index.search(text, shingle_hashes(text))
+    assert found >= 997
