@@ -4,6 +4,10 @@ The features are which byte n-grams (3 to 5, A-Z lower-cased) a text contains.
 Each is scaled by the logarithm of how much likelier it is in toxic texts than
 in others, and a logistic regression is fitted on the scaled features (Wang and
 Manning, 2012). Scoring a text takes one table lookup per byte and n.
+
+The sample to learn from is limited per class, so the rarer class weighs more in
+it than among all labels. The intercept is corrected for that (King and Zeng,
+2001), which keeps scores the same however large the table of labels is.
 """
 
 from __future__ import annotations
@@ -79,6 +83,10 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labe
 def learn(documents: DataFrame, labels: DataFrame, training: Column) -> tuple[np.ndarray, float]:
     """The weight of each slot and the intercept, learned from ``labels`` rows where ``training`` holds."""
     usable = labels.where(training & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    labelled = {int(r["toxic"]): r["count"] for r in usable.groupBy("toxic").count().collect()}
+    # The logarithm of the odds among all labels over those in the sample.
+    toxic_thinned, other_thinned = (max(1.0, labelled.get(c, 0) / MAX_PER_CLASS) for c in (1, 0))
+    correction = float(np.log(toxic_thinned / other_thinned))
     chosen = [usable.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_PER_CLASS) for c in (0, 1)]
     sample = stage(
         documents.select("doc_id", ascii_lower(text_or_empty()).alias("text"))
@@ -92,7 +100,7 @@ def learn(documents: DataFrame, labels: DataFrame, training: Column) -> tuple[np
     weights = np.zeros(1 << SLOT_BITS, np.float32)
     n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic or not n_other:
-        return weights, float(np.log((n_toxic + 1) / (n_other + 1)))
+        return weights, float(np.log((n_toxic + 1) / (n_other + 1))) + correction
     p, q = (counts["toxic"] + 1) / (n_toxic + 2), (counts["other"] + 1) / (n_other + 2)
     ratio = np.log(p / q).to_numpy()
     # The features whose frequencies differ most for their spread.
@@ -110,7 +118,7 @@ def learn(documents: DataFrame, labels: DataFrame, training: Column) -> tuple[np
     place[slots] = np.arange(len(slots))
     w, intercept = fit_logistic(index, place[columns], ratios[columns], rows["toxic"].to_numpy(np.float64), len(slots))
     weights[slots] = w * ratios[slots]
-    return weights, intercept
+    return weights, intercept + correction
 
 
 def _score(batches: Iterator[pa.RecordBatch], model):

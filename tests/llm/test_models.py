@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermatch.llm import toxicity
 from ledgermatch.llm.byte_grams import gram_chunks
 from ledgermatch.llm.context_tree import DEPTH, ContextTree, score_documents
 from ledgermatch.llm.quality_classifier import score_quality
@@ -70,6 +71,17 @@ def test_toxicity_on_held_out_documents(tables, docs, no_docs):
     assert score_toxicity(no_docs, labels.limit(0), ~held).count() == 0
 
 
+def test_toxic_share_does_not_depend_on_the_sample_size(spark, monkeypatch):
+    # Made-up texts: of those with the first word 3 in 10 are toxic, with the second 9 in 10, with the third 1 in 50.
+    groups = [("marigold", 200, 60), ("thistle", 50, 45), ("juniper", 750, 15)]
+    rows = [(f"{word} {word}", int(k < toxic)) for word, n, toxic in groups for k in range(n)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int").cache()
+    predicted = lambda: score_toxicity(table.drop("toxic"), table.drop("text"), F.lit(True)).where("score >= 0.5").count()
+    assert predicted() == 50
+    monkeypatch.setattr(toxicity, "MAX_PER_CLASS", 100)
+    assert predicted() == 50
+
+
 def test_quality_on_held_out_documents(tables, docs, no_docs):
     documents, labels = tables
     held = bucket_of("doc_id", 3) == 1
