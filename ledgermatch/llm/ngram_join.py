@@ -16,9 +16,12 @@
    places that leave enough shingles to share. So no similar pair of a bucket
    is lost, and dissimilar members of a large group hardly ever meet.
 4. Connected components over the links give the classes of similar documents.
+5. Where links are to be counted, all nodes of a class are compared with each
+   other. Classes are cut into blocks, and each pair of blocks is one product of
+   matrices that returns a count per node, so pairs are never written.
 
-The pairs compared grow with the number of documents in a group, not with its
-square. No step gathers a bucket: pivots are maxima with partial aggregates, and members
+Up to step 4 the pairs compared grow with the number of documents in a group, not
+with its square. No step gathers a bucket: pivots are maxima with partial aggregates, and members
 meet their pivot in joins whose hot keys Spark splits.
 """
 
@@ -118,8 +121,54 @@ def _prefix_pairs(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot")).distinct()
 
 
-def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of ``node`` and ``pivot`` that connect all similar members of each bucket."""
+def _count_similar(table: pa.Table, threshold: float) -> pa.Table:
+    """For each node of two blocks, how many nodes of the other block are similar (of its own, if both are the same)."""
+    flat, starts = flat_lists(table["grams"].combine_chunks())
+    block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
+    sizes = np.diff(starts)
+    _, column, found = np.unique(flat, return_inverse=True, return_counts=True)
+    # Grams of one text alone are in no intersection.
+    common = found[column] > 1
+    row, column = np.repeat(np.arange(len(sizes)), sizes)[common], (np.cumsum(found > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    both = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _AT_ONCE):
+        a, b = np.searchsorted(column, (first, first + _AT_ONCE))
+        held = np.zeros((len(sizes), min(_AT_ONCE, int(column[-1]) + 1 - first)), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        both += held[left] @ held[right].T
+    similar = both >= (threshold - 1e-9) * (sizes[left][:, None] + sizes[right] - both.astype(np.float64))
+    n = np.zeros(len(sizes), np.int64)
+    if low[0] == high[0]:
+        np.fill_diagonal(similar, False)
+    else:
+        n[right] = similar.sum(axis=0)
+    n[left] = similar.sum(axis=1)
+    return pa.table({"node": table["node"], "n": n})
+
+
+def _count_links(components: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``n_links``: how many other nodes of its component are similar to it."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sized = stage(components.join(sizes, "component"), "ngram_join", "sized")
+    # The more nodes, the more and the larger blocks.
+    blocks = F.ceil(F.sqrt("size") / 4).cast("int")
+    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = sized.where("size > 2").join(sets, "node").select(
+        "component", "node", "grams", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    )
+    pairs = dealt.select(
+        "component", "node", "grams", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    counted = pairs.groupBy("component", "low", "high").applyInArrow(lambda table: _count_similar(table, threshold), "node long, n long")
+    two = sized.where("size = 2").select("node", F.lit(1).cast("long").alias("n"))
+    return counted.union(two).groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def _links(members: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``node`` and ``pivot`` that connect all similar members of each bucket, and the members' shingles."""
     far = 1 - threshold + 1e-9
     sizes = stage(
         members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "ngram_join", "buckets"
@@ -152,17 +201,17 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     left = judged.join(strays, "bucket").where(could_link).groupBy("node").agg(F.max("stray").alias("stray"))
     more = _compare(_prefix_pairs(stage(left, "ngram_join", "left"), sets, threshold), sets)
     links = compared.union(more).where(F.col("distance") <= far)
-    return links.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct()
+    return links.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct(), sets
 
 
-def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999, count_links: bool = True) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``class_id``, ``n_links``, ``n_copies``.
 
     ``class_id`` is the least ``doc_id`` among all documents that pairs with a
-    similarity of at least ``threshold`` connect. ``n_links`` counts the links
-    found between this text and different texts; in large groups these lead to
-    the pivots that connect the group. ``n_copies`` counts the other rows with
-    the same shingles. Texts under five words are one shingle. Documents without
+    similarity of at least ``threshold`` connect. ``n_links`` counts the
+    different texts of the class that are themselves similar to this one; without
+    ``count_links`` it is left out. ``n_copies`` counts the other rows with the
+    same shingles. Texts under five words are one shingle. Documents without
     words, null texts among them, are like no other. A row without an id goes by
     the hash of its text instead. Rows that share an id count as one document.
     """
@@ -179,20 +228,20 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
         "ngram_join", "classes",
     )
     members = classes.select("node", F.explode("bands").alias("bucket")).distinct()
-    links = stage(_links(members, documents.select(key.alias("node"), "text"), threshold), "ngram_join", "links")
-    ends = links.select("node").union(links.select("pivot"))
-    linked = ends.groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    links, sets = _links(members, documents.select(key.alias("node"), "text"), threshold)
+    links = stage(links, "ngram_join", "links")
     components = connected_components(links.select(F.col("node").alias("src"), F.col("pivot").alias("dst")))
-    by_class = stage(
-        classes.select("a", "b", "node", "n").join(components, "node", "left").join(linked, "node", "left"),
-        "ngram_join", "by_class",
-    )
+    by_class = classes.select("a", "b", "node", "n")
+    if count_links:
+        components = stage(components, "ngram_join", "components")
+        by_class = by_class.join(_count_links(components, sets, threshold), "node", "left")
+    by_class = stage(by_class.join(components, "node", "left"), "ngram_join", "by_class")
     has_words = F.col("bands").isNotNull()
     rows = signed.select("doc_id", "key", F.when(has_words, F.col("a")).alias("a"), F.when(has_words, F.col("b")).alias("b"))
     return rows.join(by_class, ["a", "b"], "left").select(
         "doc_id",
         F.coalesce("component", "node", "key").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []),
         (F.coalesce("n", F.lit(1)) - 1).cast("long").alias("n_copies"),
     )
 
@@ -205,7 +254,7 @@ def keep_one_of_each(documents: DataFrame, threshold: float = 0.8, recall: float
     """
     row, copy = fresh(documents, "_row", "_copy")
     keyed = documents.withColumn(row, same_row()[0])
-    classes = similar_documents(keyed.select(F.col(row).alias("doc_id"), "text"), threshold, recall)
+    classes = similar_documents(keyed.select(F.col(row).alias("doc_id"), "text"), threshold, recall, count_links=False)
     kept = stage(classes.where("doc_id = class_id").select(F.col("doc_id").alias(row)).distinct(), "ngram_join", "kept")
     numbered = F.row_number().over(Window.partitionBy(row).orderBy(row))
     return keyed.join(kept, row, "left_semi").withColumn(copy, numbered).where(F.col(copy) == 1).select(documents.columns)

@@ -112,3 +112,19 @@ def test_passages_just_over_the_least_similarity_are_found():
         text = np.concatenate((rng.integers(0, 2**64, 10, dtype=np.uint64), words[10:]))
         found += k in index.search(text, shingle_hashes(text))
     assert found >= 997
+
+
+def test_links_are_counted_between_all_similar_texts(spark):
+    rng = random.Random(6)
+    texts = []
+    for group, copies in enumerate((2, 3, 12, 60)):
+        words = prose(530 + group, 150).split()
+        for _ in range(copies):
+            copy = list(words)
+            for _ in range(rng.randint(1, 4)):
+                copy[rng.randrange(len(copy))] = f"new{rng.random()}"
+            texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    table = spark.createDataFrame([*enumerate(texts), (100, texts[5]), (101, None)], "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in similar_documents(table).collect()} == expected | {100: expected[5], 101: 0}
