@@ -2,8 +2,9 @@
 
 Layout of a store (a folder on storage that all executors share):
 
-* ``ids/*.u32``: nothing but token ids, little-endian unsigned 32-bit, of the
-  documents in ascending ``doc_id`` order. Executors write these files with
+* ``ids/*``: nothing but token ids, as little-endian unsigned integers, of the
+  documents in ascending ``doc_id`` order. An id takes 16 bits where the
+  vocabulary allows, else 32. Executors write these files with
   names of their own per attempt, so a task that runs again never touches the
   files of another; only files that the tables below name count.
 * ``entries``: one row per document: its key, file, place in the file and length.
@@ -61,10 +62,17 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
+def id_bytes(tokenizer_json: str, end_id: int) -> int:
+    """How many bytes an id needs: 2, or 4 for vocabularies of more than 65,536 ids."""
+    from tokenizers import Tokenizer
+
+    return 2 if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values(), 0) < 1 << 16 else 4
+
+
 class Encoder(dict):
-    """Texts to packed token ids; remembers the ids of pieces."""
+    """Texts to packed token ids of ``width`` bytes; remembers the ids of pieces."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, width: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -77,14 +85,15 @@ class Encoder(dict):
         )
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
         self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.width, self.code = width, {2: "H", 4: "I"}[width]
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
     def word(self, word: str) -> bytes:
         """Ids of letters alone, which need no further splitting and so go straight to the model."""
         tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return struct.pack(f"<{len(tokens)}{self.code}", *[token.id for token in tokens])
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -106,17 +115,17 @@ class Encoder(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Encoder:
-    return Encoder(tokenizer_json)
+def _encoder(tokenizer_json: str, width: int) -> Encoder:
+    return Encoder(tokenizer_json, width)
 
 
 def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int):
+def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int, width: int):
     """Writes the partition's ids in row order; yields one row per document."""
-    encoder, end = _encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+    encoder, end = _encoder(tokenizer_json, width), end_id.to_bytes(width, "little")
     fs, root = _open(folder)
     part, seq, out, at = TaskContext.get().partitionId(), -1, None, 0
     last, copy = object(), 0
@@ -127,14 +136,14 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json
                 if out is not None:
                     out.close()
                 seq, at = seq + 1, 0
-                name = f"{part:06d}-{seq:04d}-{uuid.uuid4().hex}.u32"
+                name = f"{part:06d}-{seq:04d}-{uuid.uuid4().hex}.u{8 * width}"
                 fs.create_dir(f"{root}/ids", recursive=True)
                 out = fs.open_output_stream(f"{root}/ids/{name}")
             ids = encoder.encode(text) + end
             out.write(ids)
             copy = copy + 1 if doc_id == last else 0
             last = doc_id
-            rows.append((doc_id, copy, part, seq, name, at // 4, len(ids) // 4))
+            rows.append((doc_id, copy, part, seq, name, at // width, len(ids) // width))
             at += len(ids)
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -222,7 +231,7 @@ def _find_in_bucket(keys, index):
     })
 
 
-def _read_ids(batches: Iterator[pa.RecordBatch], folder: str):
+def _read_ids(batches: Iterator[pa.RecordBatch], folder: str, width: int):
     fs, root = _open(folder)
     name, file = None, None
     for batch in batches:
@@ -232,7 +241,7 @@ def _read_ids(batches: Iterator[pa.RecordBatch], folder: str):
                 if file is not None:
                     file.close()
                 name, file = wanted, fs.open_input_file(f"{root}/ids/{wanted}")
-            ids.append(file.read_at(4 * n, 4 * place))
+            ids.append(np.frombuffer(file.read_at(width * n, width * place), f"<u{width}").astype("<u4").tobytes())
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("doc_id", "copy", "start", "n_tokens")), pa.array(ids, pa.binary())],
             names=["doc_id", "copy", "start", "n_tokens", "ids"],
@@ -264,8 +273,8 @@ class TokenStore:
         the store doesn't have give no row.
         """
         index = self.table("index")
-        buckets = self.table("size").first()["buckets"]
-        wanted = _with_bucket(keys if "copy" in keys.columns else keys.withColumn("copy", F.lit(0)), buckets)
+        size = self.table("size").first()
+        wanted = _with_bucket(keys if "copy" in keys.columns else keys.withColumn("copy", F.lit(0)), size["buckets"])
         found = (
             wanted.select("bucket", "a", "b", "doc_id", "copy").groupBy("bucket")
             .cogroup(index.groupBy("bucket"))
@@ -274,9 +283,9 @@ class TokenStore:
         placed = found.join(self.table("shards"), ["part", "seq"]).select(
             "doc_id", "copy", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "file", "place"
         )
-        folder = self.folder
+        folder, width = self.folder, size["id_bytes"]
         return placed.repartitionByRange("start").sortWithinPartitions("start").mapInArrow(
-            lambda batches: _read_ids(batches, folder), "doc_id long, copy int, start long, n_tokens long, ids binary"
+            lambda batches: _read_ids(batches, folder, width), "doc_id long, copy int, start long, n_tokens long, ids binary"
         )
 
 
@@ -297,10 +306,10 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, end_id: int, folder:
     folder = qualified(spark, folder or new_run_dir(spark, "token_store"))
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    store = TokenStore(spark, folder)
+    store, width = TokenStore(spark, folder), id_bytes(tokenizer_json, end_id)
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(lambda b: _write_shards(b, folder, tokenizer_json, end_id), _ENTRIES).write.parquet(f"{folder}/entries")
+    ordered.mapInArrow(lambda b: _write_shards(b, folder, tokenizer_json, end_id, width), _ENTRIES).write.parquet(f"{folder}/entries")
 
     entries = store.table("entries")
     sums = entries.groupBy("part", "seq", "file").agg(F.sum("n_tokens").alias("n_ids"), F.count(F.lit(1)).alias("n_docs"))
@@ -310,6 +319,6 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     n_docs = store.table("shards").agg(F.sum("n_docs")).first()[0] or 0
     buckets = max(1, -(-n_docs // KEYS_PER_BUCKET))
-    spark.range(1).select(F.lit(buckets).cast("long").alias("buckets")).write.parquet(f"{folder}/size")
+    spark.range(1).select(F.lit(buckets).cast("long").alias("buckets"), F.lit(width).alias("id_bytes")).write.parquet(f"{folder}/size")
     _with_bucket(entries, buckets).groupBy("bucket").applyInPandas(_index_bucket, _INDEX).write.parquet(f"{folder}/index")
     return store

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from ledgermatch.llm.mixing import find_exponent, mix_sources
@@ -14,14 +15,15 @@ from ledgermatch.llm.token_store import Encoder, build_hash, find_slots, write_t
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_pieces_encode_like_whole_texts():
+@pytest.mark.parametrize("width", [2, 4])
+def test_pieces_encode_like_whole_texts(width):
     with open(PATH, encoding="utf-8") as f:
-        encoder = Encoder(f.read())
+        encoder = Encoder(f.read(), width)
     whole = Tokenizer.from_file(PATH)
     texts = ["", " ", "a  b\n\n c\t d's we'll  ", "\x1fa\x1c b\x85c d  e　f", "x<|endoftext|> y", "Ünï 12 34!? \r\n\r\nz", "\n b \n",
              "Don't 'tis (so-called) x_y, Čapek's ÀÉ÷×. end...' ' a' ŉ ß?! ǅ ʼn"]
     for text in texts:
-        ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
+        ids = np.array(whole.encode(text, add_special_tokens=False).ids, f"<u{width}")
         assert encoder.encode(text) == ids.tobytes(), text
 
 
@@ -33,11 +35,12 @@ def test_perfect_hash_is_minimal():
     assert (find_slots(a, b, sizes, bits) == slot).all()
 
 
-def test_store_returns_every_document(docs, no_docs, spark):
-    store = write_tokens(docs, PATH, 2)
+@pytest.mark.parametrize("end_id, id_bytes", [(2, 2), (70_000, 4)])
+def test_store_returns_every_document(docs, no_docs, spark, end_id, id_bytes):
+    store = write_tokens(docs, PATH, end_id)
     got = store.read(store.keys()).orderBy("start").collect()
     whole = Tokenizer.from_file(PATH)
-    pack = lambda text: np.array([*whole.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+    pack = lambda text: np.array([*whole.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text or ""))
     start = 0
     assert len(got) == len(rows)
@@ -45,9 +48,11 @@ def test_store_returns_every_document(docs, no_docs, spark):
         ids = pack(r.text)
         assert (g.doc_id, g.start, g.n_tokens, bytes(g.ids)) == (r.doc_id, start, len(ids) // 4, ids)
         start += g.n_tokens
+    files = spark.read.format("binaryFile").load(f"{store.folder}/ids")
+    assert files.selectExpr("sum(length)").first()[0] == id_bytes * start
     missing = store.read(spark.createDataFrame([(10**6,), (5,)], "doc_id long")).collect()
     assert [r.doc_id for r in missing] == [5] and bytes(missing[0].ids) == pack(next(r.text for r in rows if r.doc_id == 5))
-    empty = write_tokens(no_docs, PATH, 2)
+    empty = write_tokens(no_docs, PATH, end_id)
     assert empty.read(empty.keys()).count() == 0
 
 
