@@ -1,7 +1,7 @@
 """Ready-made runs of the text operators over the tables in a folder.
 
 Each takes the session and a folder that holds ``documents`` and, where needed,
-``labels`` and ``benchmark``, and returns a small report per document.
+``labels``, ``benchmark`` and ``embeddings``, and returns a small report.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.context_tree import score_documents
 from ledgermatch.llm.decontaminate import find_passages
+from ledgermatch.llm.filter_audit import audit_filters
 from ledgermatch.llm.license_scan import N_NAMES, NOTICES, scan_licenses
 from ledgermatch.llm.line_dedup import drop_shared_lines
 from ledgermatch.llm.mixing import mix_sources
+from ledgermatch.llm.nearest import search
 from ledgermatch.llm.ngram_join import similar_documents
 from ledgermatch.llm.quality_classifier import score_quality
 from ledgermatch.llm.quality_rules import COUNTS, apply_quality_rules
 from ledgermatch.llm.text import bucket_of
 from ledgermatch.llm.token_store import write_tokens
 from ledgermatch.llm.toxicity import score_toxicity
-from ledgermatch.sources.tables import read_table
+from ledgermatch.sources.tables import read_table, table_glob
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -109,5 +111,15 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted(scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score")))
 
 
+def search_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows closest to every fiftieth row of ``embeddings``."""
+    return search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return audit_filters(spark, table_glob(data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def _predicted(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
