@@ -41,7 +41,7 @@ from ledgermatch.session import new_run_dir, qualified
 KEYS_PER_BUCKET = 4096
 SHARD_BYTES = 1 << 30
 #: Pieces whose ids a worker remembers. Past that it starts anew, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the one space before it, or a run of spaces. A byte-level
@@ -92,7 +92,11 @@ class Encoder(dict):
 
     def word(self, word: str) -> bytes:
         """Ids of letters alone, which need no further splitting and so go straight to the model."""
-        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        if word.isascii():
+            spelt = word.replace(" ", self.letters[0x20])  # ASCII letters stand for themselves
+        else:
+            spelt = word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(spelt)
         return struct.pack(f"<{len(tokens)}{self.code}", *[token.id for token in tokens])
 
     def __missing__(self, piece: str) -> bytes:
