@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.plans import counterparts, graphs, incremental, landing, matching, quality, reports, statements
+from ledgermatch.plans import closing, counterparts, graphs, incremental, landing, matching, quality, reports, statements
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,10 +26,12 @@ JOBS: dict[str, Job] = {
     "enriched_feed_lines": matching.enriched_feed_lines,
     "suggest_counterparts_for_breaks": matching.suggest_counterparts_for_breaks,
     "reversal_detection": matching.reversal_detection,
+    "explain_breaks": matching.explain_breaks,
     "pair_lines_one_to_one": counterparts.pair_lines_one_to_one,
     "propose_account_mappings": counterparts.propose_account_mappings,
     "match_groups": graphs.match_groups,
     "upsert_match_status": incremental.upsert_match_status,
+    "close_statement_date": closing.close_statement_date,
     "account_summary": reports.account_summary,
     "account_currency_summary": reports.account_currency_summary,
     "ageing_report": reports.ageing_report,

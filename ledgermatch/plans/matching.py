@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT, SIDES
 from ledgermatch.functions import parse_amount, parse_gl_value_date, parse_swift_value_date
-from ledgermatch.operators import prepare
+from ledgermatch.operators import breaks, prepare
 from ledgermatch.operators.cascade import DEFAULT_RULES, UNMATCHED, MatchRule, label_cascade
 from ledgermatch.operators.enrich import GL_MAP_KEY, SWIFT_MAP_KEY, enrich_first
 from ledgermatch.operators.reversals import pair_reversals
@@ -511,11 +511,9 @@ def suggest_counterparts_for_breaks(spark: SparkSession, data_dir: str, top: int
 # ---------------------------------------------------------------- reversals
 
 
-def reversal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of entries that cancel each other, among the lines the cascade left
+def reversal_pairs(labelled: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Pairs of entries that cancel each other, among the lines that ``labelled`` leaves
     open on all their accounts and the correction entries."""
-    gl, swift, amap = _inputs(spark, data_dir)
-    labelled = cascade_rows(gl, swift, amap, carry=("entity_id", "nostro_account", "cash_amt", "amount"))
     line = ("side", "feed_file_name", "line_no")
     # Rows of one line differ only in their mapping and label.
     feed = labelled.groupBy(*line).agg(
@@ -524,7 +522,27 @@ def reversal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first(F.coalesce("trans_num", "transation_reference")).alias("reference"),
         F.first(F.coalesce("cash_amt", "amount")).alias("amount"),
     ).where("_open").drop("_open").withColumn("is_correction", F.lit(False))
-    corrections = tables.correction_entries(spark, data_dir).select(
+    taken_back = corrections.select(
         *line, "account_key", F.col("related_reference").alias("reference"), "amount", F.lit(True).alias("is_correction")
     ).distinct()
-    return pair_reversals(feed.unionByName(corrections).withColumn("amount", parse_amount(F.col("amount"))))
+    return pair_reversals(feed.unionByName(taken_back).withColumn("amount", parse_amount(F.col("amount"))))
+
+
+def reversal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of entries that cancel each other, among the lines the cascade left
+    open on all their accounts and the correction entries."""
+    gl, swift, amap = _inputs(spark, data_dir)
+    labelled = cascade_rows(gl, swift, amap, carry=("entity_id", "nostro_account", "cash_amt", "amount"))
+    return reversal_pairs(labelled, tables.correction_entries(spark, data_dir))
+
+
+# ---------------------------------------------------------------- explanations
+
+
+def explain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the cascade left each open row: no counterpart, another amount or currency, or a
+    counterpart that an earlier rule took."""
+    gl, swift, amap = _inputs(spark, data_dir)
+    labelled = cascade_rows(gl, swift, amap, carry=("account_number", "account_currency", "dr_cr", "dc_amount"))
+    explained = breaks.explain_breaks(stage(labelled, "explain_breaks", "labelled"))
+    return explained.select(*CASCADE_COLUMNS[:-1], "reason", "amount_gap")

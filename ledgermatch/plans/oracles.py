@@ -52,6 +52,11 @@ def _inline(text: str, parts: dict[str, str]) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+def with_parts(text: str) -> str:
+    """``text`` with the shared steps that its first line names."""
+    return _inline(text, _parts())
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> self-contained SQL text."""
     folder = resources.files("ledgermatch.plans") / "sql"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,11 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.ledger_status(spark, data_dir)
 
 
-def _written_report(spark: SparkSession, report: DataFrame, keys: list[str], headings, job: str) -> DataFrame:
+def written_report(report: DataFrame, keys: Sequence[str], headings: Sequence[str], path: str) -> DataFrame:
     """Write ``report`` under its display headings and return it (as computed)."""
-    path = f"{new_run_dir(spark, job)}/report"
     sinks.write_report(report, [*[k.upper() for k in keys], *headings], path)
     # Unquoted empty fields are nulls and quoted ones empty strings, as written.
-    reader = spark.read.options(header="true", escape='"', nullValue="\u0000")
+    reader = report.sparkSession.read.options(header="true", escape='"', nullValue="\u0000")
     return reader.schema(report.schema).csv(path).toDF(*report.columns)
 
 
@@ -36,7 +36,8 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-two matched, unmatched, reversal and carry-forward measures per account
     and source; written as a report under its display headings."""
     report = ledger.account_summary(_ledger(spark, data_dir))
-    return _written_report(spark, report, ["gl_number", "source"], ledger.SUMMARY_HEADINGS, "account_summary")
+    path = f"{new_run_dir(spark, 'account_summary')}/report"
+    return written_report(report, ["gl_number", "source"], ledger.SUMMARY_HEADINGS, path)
 
 
 def account_currency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,8 @@ def account_currency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ageing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open items in four age bands per account, currency and source; written as a report."""
     report = ledger.ageing_report(_ledger(spark, data_dir))
-    return _written_report(
-        spark, report, ["gl_number", "currency", "source"], ledger.AGEING_HEADINGS, "ageing_report"
-    )
+    path = f"{new_run_dir(spark, 'ageing_report')}/report"
+    return written_report(report, ["gl_number", "currency", "source"], ledger.AGEING_HEADINGS, path)
 
 
 def ageing_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +159,8 @@ BRIDGE_COLUMNS = (
 )
 
 
-def ledger_rows_from_cascade(labelled: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Consolidated-ledger rows from cascade labels.
+def ledger_rows_from_cascade(labelled: DataFrame, as_of: dt.date = DEFAULT_AS_OF, also: Sequence[str] = ()) -> DataFrame:
+    """Consolidated-ledger rows from cascade labels, with the columns named in ``also``.
 
     Status is ``MATCHED`` for any rule and ``UNMATCHED`` otherwise; the debit
     and credit split follows ``dr_cr``; the carry-forward flag is ``N``; the
@@ -184,9 +184,16 @@ def ledger_rows_from_cascade(labelled: DataFrame, as_of: dt.date = DEFAULT_AS_OF
         F.when(F.col("dr_cr") == "Cr", F.col("dc_amount")).otherwise(F.lit(0)).cast("decimal(22,4)").alias("total_credit"),
         F.lit("N").alias("carry_forward"),
         F.datediff(F.lit(as_of), value_date).cast("int").alias("ageing"),
+        *also,
     )
 
 
+def with_carry_forward(rows: DataFrame) -> DataFrame:
+    """Ledger rows with the flag ``Y`` on breaks dated before the day that ages count to."""
+    carried = F.coalesce((F.col("matching_status") == ledger.UNMATCHED) & (F.col("ageing") > 0), F.lit(False))
+    return rows.withColumn("carry_forward", F.when(carried, "Y").otherwise("N"))
+
+
 def ledger_status_from_cascade(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Writes the consolidated ledger built from the cascade's labels and returns it."""
     rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), as_of)
@@ -199,9 +206,8 @@ def carry_forward_from_cascade(spark: SparkSession, data_dir: str, statement_dat
     """The consolidated ledger from the cascade's labels, with breaks dated before
     ``statement_date`` carried forward. Writes the ledger and the account summary over it."""
     rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), statement_date)
-    carried = F.coalesce((F.col("matching_status") == ledger.UNMATCHED) & (F.col("ageing") > 0), F.lit(False))
     out_dir = new_run_dir(spark, "carry_forward_from_cascade")
-    sinks.write_table(rows.withColumn("carry_forward", F.when(carried, "Y").otherwise("N")), f"{out_dir}/ledger")
+    sinks.write_table(with_carry_forward(rows), f"{out_dir}/ledger")
     written = spark.read.parquet(f"{out_dir}/ledger").select(*BRIDGE_COLUMNS)
     summary = ledger.account_summary(written, amount_type="decimal(38,4)")
     sinks.write_report(summary, ["GL_NUMBER", "SOURCE", *ledger.SUMMARY_HEADINGS], f"{out_dir}/summary")

@@ -5,7 +5,7 @@ WITH gl AS (
     SELECT g.feed_file_name, g.line_no, g.trans_num, g.external_tx_num,
            m.account_number, m.account_currency, m.account_name,
            g.entity_currency, g.val_settle_date AS value_date_text, g.cash_amt AS amount_text,
-           CAST(NULL AS VARCHAR) AS nostro_account,
+           CAST(NULL AS VARCHAR) AS nostro_account, g.trade_remarks_1 AS narrative,
            CAST(TRY_CAST(trim(g.cash_amt) AS DOUBLE) AS DECIMAL(22,4)) AS amount
     FROM gl_entries g
     LEFT JOIN account_map m ON g.entity_id = m.sierra_account_numbers
@@ -16,7 +16,7 @@ sw AS (
     SELECT s.feed_file_name, s.line_no, s.transation_reference, s.institution_reference,
            m.account_number, m.account_currency, m.account_name,
            CAST(NULL AS VARCHAR) AS entity_currency, s.value_date AS value_date_text, s.amount AS amount_text,
-           s.nostro_account,
+           s.nostro_account, s.information AS narrative,
            CASE WHEN regexp_full_match(trim(s.amount), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                 THEN CAST(TRY_CAST(trim(s.amount) AS DOUBLE) AS DECIMAL(22,4)) END AS amount
     FROM swift_lines s
@@ -24,13 +24,13 @@ sw AS (
 ),
 rows0 AS (
     SELECT 'NOSTRO_GL' AS side, feed_file_name, line_no, account_number, account_currency,
-           account_name, entity_currency, value_date_text, amount_text, nostro_account,
+           account_name, entity_currency, value_date_text, amount_text, nostro_account, narrative,
            CASE WHEN amount < 0 THEN 'Dr' ELSE 'Cr' END AS dr_cr, abs(amount) AS dc_amount,
            trans_num AS ref1, external_tx_num AS ref2, external_tx_num AS ref3
     FROM gl
     UNION ALL
     SELECT 'NOSTRO_SWIFT', feed_file_name, line_no, account_number, account_currency,
-           account_name, entity_currency, value_date_text, amount_text, nostro_account,
+           account_name, entity_currency, value_date_text, amount_text, nostro_account, narrative,
            CASE WHEN amount < 0 THEN 'Dr' ELSE 'Cr' END, abs(amount),
            transation_reference, institution_reference, transation_reference
     FROM sw
@@ -77,7 +77,8 @@ rows3 AS (
     FROM rows2 r
 )
 SELECT side, feed_file_name, line_no, account_number, account_currency, account_name,
-       entity_currency, value_date_text, amount_text, nostro_account, dr_cr, dc_amount,
+       entity_currency, value_date_text, amount_text, nostro_account, narrative, dr_cr, dc_amount,
+       ref1 AS reference_1, ref2 AS reference_2,
        coalesce(lab, 'Unmatched') AS matching_rule,
        CASE WHEN side = 'NOSTRO_GL' THEN
                 coalesce(CASE WHEN regexp_full_match(value_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

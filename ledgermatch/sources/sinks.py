@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
+from ledgermatch.sources.csv_feeds import READ_OPTIONS
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -26,6 +27,11 @@ def write_by_side(df: DataFrame, out_dir: str, fmt: str = "parquet") -> dict[str
     return {side: f"{out_dir}/side={side}" for side in (SIDE_GL, SIDE_SWIFT)}
 
 
+def read_csv_by_side(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Both outputs of ``write_by_side(..., "csv")``. ``schema`` lists ``side`` last, after the written columns."""
+    return spark.read.options(**READ_OPTIONS, multiLine=True).schema(schema).csv(out_dir)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """CSV with a header line, doubled quotes and untrimmed text."""
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
@@ -40,6 +46,12 @@ def replace_table(df: DataFrame, name: str, path: str) -> str:
     return name
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make catalog table ``name`` read the parquet files at ``path``, whatever it read before."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, source="parquet")
+
+
 def write_report(df: DataFrame, headings: Sequence[str], path: str, fmt: str = "csv") -> str:
     """Write a report under its display headings (applied last, column by position)."""
     shown = df.toDF(*headings)
