@@ -19,11 +19,13 @@ LINE = ("side", "feed_file_name", "line_no")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of both feeds once, with its unsigned amount and one reference per matching rule."""
+    """Every line of both feeds once, with its unsigned amount, one reference per matching rule, and
+    whether the cascade holds it back for its amount text."""
     lines = tables.feed_lines(tables.gl_entries(spark, data_dir), tables.swift_lines(spark, data_dir))
     is_gl = F.col("side") == SIDE_GL
-    return lines.where(~is_gl | ~amount_is_bad(F.col("amount_text"))).select(
+    return lines.select(
         *LINE, "account_key", "value_date",
+        (is_gl & amount_is_bad(F.col("amount_text"))).alias("held_back"),
         F.abs(parse_amount(F.col("amount_text"))).alias("dc_amount"),
         F.col("reference_1").alias("reference_0"),
         F.col("reference_2").alias("reference_1"),
@@ -80,7 +82,7 @@ def pair_in_order(lines: DataFrame, rule_names: Sequence[str]) -> DataFrame:
 def pair_lines_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger line with at most one statement line, so that an entry booked twice
     and confirmed once leaves one line open."""
-    lines, amap = _lines(spark, data_dir), tables.account_map(spark, data_dir)
+    lines, amap = _lines(spark, data_dir).where("NOT held_back"), tables.account_map(spark, data_dir)
     sides = [
         enrich_first(lines.where(F.col("side") == side), amap, "account_key", key)
         for side, key in ((SIDE_GL, GL_MAP_KEY), (SIDE_SWIFT, SWIFT_MAP_KEY))

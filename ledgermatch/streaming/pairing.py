@@ -1,36 +1,62 @@
 """Strict pairing of ledger entries and statement lines as they arrive.
 
-Both feeds are read as streams, prepared as for the batch strict matcher
+Both feeds are read as one stream, prepared as for the batch strict matcher
 (one mapping row per key from the static mapping, amount-text quarantine,
-USD scope) and joined stream to stream. Each of the three standard matching rules is
-one equi-join on all of its terms plus an arrival-time bound
-(``|gl.loaded_at - swift.loaded_at| <= window``); rule ``r`` keeps only pairs
-no earlier rule covers, so each pair is emitted once. Watermarks on
-``loaded_at`` on both sides let the join drop state older than the window plus
-``watermark``; lines that arrive later than that behind the newest are not paired.
-Pairs are appended to a parquet sink, whose commit log makes the output
-exactly once across restarts.
+USD scope). Each micro-batch is added to the landed lines. Then its ledger entries
+are joined with all landed statement lines, and its statement lines with the ledger
+entries of earlier batches. So a pair comes out once, in the batch that brings
+its second line, however late that line is.
+
+Only landed lines within the arrival window of the batch are read: files that hold
+none are skipped by their statistics. Each batch writes folders of its own and
+replaces them when it runs again, so the output is exactly once across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ledgermatch import SIDE_GL, SIDE_SWIFT
 from ledgermatch.operators import prepare
-from ledgermatch.operators.strict import REFERENCE_PAIRS, SHARED_TERMS, scope_gl, scope_swift
-from ledgermatch.streaming.landing import GL_SCHEMA, SWIFT_SCHEMA, LandingPaths, read_feed_stream, state_partitions
+from ledgermatch.operators.strict import REFERENCE_PAIRS, SHARED_TERMS, scope_gl, scope_swift, strict_pairs
+from ledgermatch.streaming.landing import GL_SCHEMA, SWIFT_SCHEMA, LandingPaths, read_feed_stream
 
 PAIR_COLUMNS = (
     "gl_feed_file_name", "gl_line_no", "swift_feed_file_name", "swift_line_no",
     "account_number", "amount_text", "rule_1", "rule_2", "rule_3",
 )
+_LINE = ["feed_file_name", "line_no", "loaded_at"]
+_TERMS = (*REFERENCE_PAIRS, *SHARED_TERMS)
+_GL_COLUMNS = list(dict.fromkeys([*_LINE, *(gl for gl, _ in _TERMS)]))
+_SWIFT_COLUMNS = list(dict.fromkeys([*_LINE, *(swift for _, swift in _TERMS)]))
+
 
+def _pairs(gl: DataFrame, swift: DataFrame, window_days: int) -> DataFrame:
+    pairs = strict_pairs(gl, swift, [*_LINE, "account_number", "cash_amt"], _LINE)
+    apart = F.abs(F.unix_micros("gl_loaded_at") - F.unix_micros("swift_loaded_at"))
+    return pairs.where(apart <= window_days * 86_400_000_000).withColumnsRenamed(
+        {"gl_account_number": "account_number", "gl_cash_amt": "amount_text"}
+    ).select(*PAIR_COLUMNS)
 
-def _holds(rule: int) -> Column:
-    g, s = REFERENCE_PAIRS[rule]
-    return F.coalesce(F.col(f"g_{g}") == F.col(f"s_{s}"), F.lit(False))
+
+def pair_batch(batch: DataFrame, number: int, paths: LandingPaths, window_days: int) -> None:
+    """Lands the in-scope lines of a micro-batch and writes the pairs that they complete."""
+    spark = batch.sparkSession
+    landed = f"{paths.root}/landed"
+    batch.write.mode("overwrite").parquet(f"{landed}/batch={number}")
+    new = spark.read.parquet(f"{landed}/batch={number}")
+    first, last = new.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    lines = spark.read.schema(StructType([*new.schema.fields, StructField("batch", IntegerType())])).parquet(landed)
+    days = F.expr(f"INTERVAL {window_days} DAYS")
+    near = lines.where(F.col("loaded_at").between(F.lit(first) - days, F.lit(last) + days)).where(F.col("batch") < number)
+    side = lambda df, name: df.where(F.col("side") == name)
+    pairs = _pairs(side(new, SIDE_GL), side(near.drop("batch").unionByName(new), SIDE_SWIFT), window_days).unionByName(
+        _pairs(side(near, SIDE_GL), side(new, SIDE_SWIFT), window_days)
+    )
+    pairs.write.mode("overwrite").parquet(f"{paths.lines}/batch={number}")
 
 
 def start_strict_pairing(
@@ -40,53 +66,21 @@ def start_strict_pairing(
     account_map: DataFrame,
     paths: LandingPaths,
     window_days: int = 3,
-    watermark: str = "60 days",
     available_now: bool = True,
     max_files: int | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
-    gl_stream = read_feed_stream(spark, gl_source, GL_SCHEMA, max_files)
-    swift_stream = read_feed_stream(spark, swift_source, SWIFT_SCHEMA, max_files)
-    gl_in = scope_gl(prepare.strict_gl(gl_stream, account_map).rows)
-    swift_in = scope_swift(prepare.strict_swift(swift_stream, account_map).rows)
-
-    gl_cols = sorted({"feed_file_name", "line_no", "loaded_at", "account_number", *(p[0] for p in REFERENCE_PAIRS), *(t[0] for t in SHARED_TERMS)})
-    swift_cols = sorted({"feed_file_name", "line_no", "loaded_at", *(p[1] for p in REFERENCE_PAIRS), *(t[1] for t in SHARED_TERMS)})
-    g = gl_in.select(*[F.col(c).alias(f"g_{c}") for c in gl_cols]).withWatermark("g_loaded_at", watermark)
-    s = swift_in.select(*[F.col(c).alias(f"s_{c}") for c in swift_cols]).withWatermark("s_loaded_at", watermark)
-    in_window = F.col("s_loaded_at").between(
-        F.col("g_loaded_at") - F.expr(f"INTERVAL {24 * window_days} HOURS"),
-        F.col("g_loaded_at") + F.expr(f"INTERVAL {24 * window_days} HOURS"),
+    """Start pairing lines whose ``loaded_at`` lie at most ``window_days`` apart, ends included."""
+    gl = scope_gl(prepare.strict_gl(read_feed_stream(spark, gl_source, GL_SCHEMA, max_files), account_map).rows)
+    swift = scope_swift(prepare.strict_swift(read_feed_stream(spark, swift_source, SWIFT_SCHEMA, max_files), account_map).rows)
+    lines = gl.select(F.lit(SIDE_GL).alias("side"), *_GL_COLUMNS).unionByName(
+        swift.select(F.lit(SIDE_SWIFT).alias("side"), *_SWIFT_COLUMNS), allowMissingColumns=True
     )
-    parts = []
-    for rule, (g_ref, s_ref) in enumerate(REFERENCE_PAIRS):
-        cond = (F.col(f"g_{g_ref}") == F.col(f"s_{s_ref}")) & in_window
-        for g_col, s_col in SHARED_TERMS:
-            cond = cond & (F.col(f"g_{g_col}") == F.col(f"s_{s_col}"))
-        joined = g.join(s, cond, "inner")
-        for earlier in range(rule):
-            joined = joined.where(~_holds(earlier))
-        parts.append(
-            joined.select(
-                F.col("g_feed_file_name").alias("gl_feed_file_name"),
-                F.col("g_line_no").alias("gl_line_no"),
-                F.col("s_feed_file_name").alias("swift_feed_file_name"),
-                F.col("s_line_no").alias("swift_line_no"),
-                F.col("g_account_number").alias("account_number"),
-                F.col("g_cash_amt").alias("amount_text"),
-                *[_holds(r).alias(f"rule_{r + 1}") for r in range(len(REFERENCE_PAIRS))],
-            )
-        )
-    pairs = parts[0]
-    for part in parts[1:]:
-        pairs = pairs.unionByName(part)
-    writer = pairs.writeStream.format("parquet").option("path", paths.lines).option(
-        "checkpointLocation", paths.checkpoint
-    ).outputMode("append")
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, number: pair_batch(batch, number, paths, window_days)
+    ).option("checkpointLocation", paths.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(spark, partitions):
-        return writer.start()
+    return writer.start()
 
 
 def emitted_pairs(spark: SparkSession, paths: LandingPaths) -> DataFrame:

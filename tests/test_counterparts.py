@@ -43,6 +43,7 @@ def test_unmapped_key_is_proposed_the_account_its_lines_agree_with(spark, scratc
         {"entity_id": "NEW", "trans_num": "T1", "cash_amt": "5.00"},
         {"entity_id": "NEW", "external_tx_num": "X1", "cash_amt": "-7"},
         {"entity_id": "NEW", "trans_num": "T1", "cash_amt": "6.00"},
+        {"entity_id": "NEW", "trans_num": "T1", "cash_amt": "5,00"},  # unreadable, but a line of the key
         {"entity_id": "E1", "trans_num": "T9", "cash_amt": "1"},
     ], [
         {"nostro_account": "001", "transation_reference": "T1", "amount": "5"},
@@ -52,7 +53,7 @@ def test_unmapped_key_is_proposed_the_account_its_lines_agree_with(spark, scratc
         {"nostro_account": "2", "transation_reference": "T1", "amount": "5"},  # unmapped keys don't support each other
     ], MAPPING)
     got = sorted(map(tuple, counterparts.propose_account_mappings(spark, folder).collect()))
-    assert got == [("NOSTRO_GL", "NEW", "001", 2, 3), ("NOSTRO_SWIFT", "1", "E1", 1, 1)]
+    assert got == [("NOSTRO_GL", "NEW", "001", 2, 4), ("NOSTRO_SWIFT", "1", "E1", 1, 1)]
 
 
 def test_blank_ledger_amount_is_missing_not_unreadable(spark):

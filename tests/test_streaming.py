@@ -101,6 +101,34 @@ def test_strict_pairing_across_batches_respects_the_window(spark, scratch):
     assert got == [("G1", "S1", True)]
 
 
+def test_a_line_that_lands_long_after_newer_ones_gets_its_pair_once(spark, scratch):
+    from ledgermatch.streaming import pairing
+    from tests.builders import mapping_rows
+
+    source, paths = f"{scratch}/landing", landing.LandingPaths(f"{scratch}/out")
+    amap = mapping_rows(spark, [{"sierra_account_numbers": "E1", "account_number": "001", "account_currency": "USD"}])
+    t0 = dt.datetime(2026, 7, 1, 9, 0, tzinfo=dt.timezone.utc)
+    gl = lambda file, day: gl_rows(spark, [{"feed_file_name": file, "line_no": 1, "entity_id": "E1", "entity_currency": "USD",
+                                            "trans_num": "T1", "cash_amt": "5.00", "loaded_at": t0 + dt.timedelta(days=day)}])
+    swift = lambda file, day: swift_rows(spark, [{"feed_file_name": file, "line_no": 1, "nostro_account": "001",
+                                                  "transation_reference": "T1", "amount": "5.00", "loaded_at": t0 + dt.timedelta(days=day)}])
+    run = lambda: landing.run_to_end(pairing.start_strict_pairing(spark, f"{source}/gl_*", f"{source}/sw_*", amap, paths))
+    _write(gl("G1", 0), source, "gl_1")
+    _write(swift("S70", 70), source, "sw_1")
+    run()
+    _write(swift("S1", 1), source, "sw_2")
+    _write(gl("G70", 70), source, "gl_2")
+    run()
+    run()
+    got = sorted((r.gl_feed_file_name, r.swift_feed_file_name) for r in pairing.emitted_pairs(spark, paths).collect())
+    assert got == [("G1", "S1"), ("G70", "S70")]
+    # A batch that is repeated after a stop replaces what it wrote.
+    again = spark.read.parquet(f"{paths.root}/landed/batch=1")
+    again.write.parquet(f"{scratch}/again")
+    pairing.pair_batch(spark.read.parquet(f"{scratch}/again"), 1, paths, 3)
+    assert pairing.emitted_pairs(spark, paths).count() == 2
+
+
 def test_landing_job_goes_on_in_its_folder(spark, data_root, scratch):
     first = landing_jobs.ingest_gl_feed(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/landed").count()
     assert landing_jobs.ingest_gl_feed(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/landed").count() == first > 0
