@@ -8,7 +8,8 @@ import re
 import numpy as np
 from made_up_texts import prose
 
-from ledgermatch.llm.decontaminate import ItemIndex, drop_contaminated, find_passages
+from ledgermatch.llm import decontaminate
+from ledgermatch.llm.decontaminate import Item, ItemIndex, NearFingerprints, drop_contaminated, find_passages
 from ledgermatch.llm.ngram_join import keep_one_of_each, similar_documents
 from ledgermatch.llm.shingles import shingle_hashes
 
@@ -105,7 +106,7 @@ def test_an_item_within_a_longer_one(spark):
 def test_passages_just_over_the_least_similarity_are_found():
     rng = np.random.default_rng(1)
     items = [(k, rng.integers(0, 2**64, 100, dtype=np.uint64)) for k in range(1000)]
-    index = ItemIndex(items, 0.8)
+    index = ItemIndex([Item(k, words, np.unique(shingle_hashes(words)), np.ones(96)) for k, words in items], 1000, 0.8)
     found = 0
     for k, words in items:
         # Ten new words at one end leave 86 of 96 shingles, a similarity of 86 / 106.
@@ -114,6 +115,36 @@ def test_passages_just_over_the_least_similarity_are_found():
     assert found >= 997
 
 
+def test_blocks_find_what_a_full_comparison_finds():
+    rng = np.random.default_rng(2)
+    prints = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, k, replace=False)) for k in range(30) for _ in range(20)]
+    asked = prints[np.arange(600) % 300] ^ np.array(flips, np.uint64)
+    for radius in (0, 7, 19):
+        found = set(zip(*(x.tolist() for x in NearFingerprints(prints, radius).find(asked))))
+        near = np.bitwise_count(asked[:, None] ^ prints) <= radius
+        assert found == set(zip(*(x.tolist() for x in np.nonzero(near))))
+
+
+def test_results_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(8)
+    phrases = [prose(540 + k, 12) for k in range(6)]
+    # Made-up items that share phrases, some nested in others, some repeated.
+    items = [" ".join([prose(560 + k, rng.randint(5, 30)), *rng.sample(phrases, 2)]) for k in range(30)] + [phrases[0]] * 2
+    benchmark = spark.createDataFrame([(k, text) for k, text in enumerate(items)], "item_id long, text string")
+    rows = []
+    for k in range(60):
+        words = f"{rng.choice(phrases)} {rng.choice(items)} {rng.choice(phrases)}".split()
+        for _ in range(rng.randint(0, 2)):
+            words[rng.randrange(len(words))] = "changed"
+        rows.append((k, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    once = sorted(map(tuple, find_passages(table, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "WORDS_PER_PASS", 60)
+    monkeypatch.setattr(decontaminate, "WORDS_AT_ONCE", 50)
+    assert len(once) > 60 and once == sorted(map(tuple, find_passages(table, benchmark).collect()))
+
+
 def test_links_are_counted_between_all_similar_texts(spark):
     rng = random.Random(6)
     texts = []
