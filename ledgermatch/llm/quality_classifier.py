@@ -57,17 +57,15 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
 def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good documents among the unlabelled.
 
-    Where a score separates well, unlabelled documents with high scores are
-    good ones only, so the share is the least ratio of the two tails, with a
-    margin for chance.
+    Where a score separates well, the documents above a cut are good ones only, so
+    every such cut gives the share as a ratio of the two tails. The median over
+    the cuts that leave out up to half of the good documents evens out chance.
     """
     w = fit(good, unlabelled, 0.5)
     zp, zu = (np.sort(x @ w[:-1]) for x in (good, unlabelled))
-    cuts = np.quantile(zp, np.linspace(0, 0.9, 91))
+    cuts = np.quantile(zp, np.linspace(0, 0.5, 51))
     tail = lambda z: 1 - np.searchsorted(z, cuts - 1e-9) / len(z)
-    margin = np.sqrt(np.log(40) / 2 / np.array([len(zp), len(zu)]))
-    ratio = (tail(zu) + margin[1]) / np.maximum(tail(zp) - margin[0], 1e-3)
-    return float(np.clip(ratio.min(), 0.05, 0.98))
+    return float(np.clip(np.median(tail(zu) / tail(zp)), 0.05, 0.98))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, training: Column, out: str = "quality_score") -> DataFrame:

@@ -87,5 +87,8 @@ def test_quality_on_held_out_documents(tables, docs, no_docs):
     held = bucket_of("doc_id", 3) == 1
     scored = score_quality(documents, labels, ~held, out="score").where(held)
     assert ranked(scored.drop("n_chars"), labels, "quality") > 0.9
+    right = scored.join(labels, "doc_id").groupBy("quality").agg(F.avg((F.round("score") == F.col("quality")).cast("int")))
+    shares = dict(right.collect())
+    assert shares[0] >= 0.9 and shares[1] >= 0.95
     assert score_quality(docs, labels, ~held).where("quality_score between 0 and 1").count() == docs.count()
     assert score_quality(no_docs, labels, ~held).count() == 0
