@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import re
 from collections import Counter
@@ -10,27 +12,75 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import toxicity
-from ledgermatch.llm.byte_grams import gram_chunks
-from ledgermatch.llm.context_tree import DEPTH, ContextTree, score_documents
+from ledgermatch.llm import context_tree, toxicity
+from ledgermatch.llm.context_tree import DEPTH, score_documents
 from ledgermatch.llm.quality_classifier import score_quality
 from ledgermatch.llm.text import bucket_of
 from ledgermatch.llm.toxicity import score_toxicity
 
 
-def tree_of(texts: list[str]) -> ContextTree:
-    import pyarrow as pa
-
-    grams = np.concatenate([g for g, _ in gram_chunks(pa.array(texts), DEPTH + 1)])
-    return ContextTree([np.unique(grams & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(DEPTH + 1)])
-
-
-def test_next_byte_probabilities_sum_to_one():
-    tree = tree_of(["the cat sat on the mat", "the dog", "", "éa"])
-    for context in (b"the ", b"zzzz", b"\xff\xff\xff\xff", b"xthe"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs((10 ** tree.score(grams)).sum() - 1) < 1e-9
-        assert np.allclose(tree.score(grams), tree.slow_log10(grams))
+def plain_context_tree(texts: list[bytes]):
+    """Probability of a byte after four others, by a recursion over plain dictionaries of counts."""
+    counts: dict[tuple, list[int]] = {}
+    for text in texts:
+        padded = b"\xff" * DEPTH + text + b"\xff"
+        for i in range(DEPTH, len(padded)):
+            bits = f"{padded[i]:08b}"
+            for depth in range(DEPTH + 1):
+                for k in range(8):
+                    counts.setdefault((padded[i - depth : i], bits[:k]), [0, 0])[int(bits[k])] += 1
+
+    def log_alone(node) -> float:
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+
+    @functools.cache
+    def log_weighted(node) -> float:
+        if len(node[0]) == DEPTH:
+            return log_alone(node)
+        longer = sum(log_weighted((bytes([c]) + node[0], node[1])) for c in range(256) if (bytes([c]) + node[0], node[1]) in counts)
+        return np.logaddexp(log_alone(node), longer) - math.log(2)
+
+    def one(context: bytes, bits: str, depth: int = 0) -> float:
+        node = (context[DEPTH - depth :], bits)
+        if node not in counts:
+            return 0.5
+        estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+        if depth == DEPTH or (context[DEPTH - depth - 1 :], bits) not in counts:
+            return estimate
+        own = math.exp(log_alone(node) - math.log(2) - log_weighted(node))
+        return own * estimate + (1 - own) * one(context, bits, depth + 1)
+
+    def log10(context: bytes, byte: int) -> float:
+        bits = f"{byte:08b}"
+        ones = [one(context, bits[:k]) for k in range(8)]
+        return sum(math.log10(p if bit == "1" else 1 - p) for p, bit in zip(ones, bits))
+
+    return log10
+
+
+@pytest.mark.parametrize("per_task", [3, 10**6])
+def test_scores_equal_a_plain_context_tree(spark, monkeypatch, per_task):
+    monkeypatch.setattr(context_tree, "GRAMS_PER_TASK", per_task)
+    texts = ["the cat sat on the mat", "the dog sat, the cat ran", "", "éa", "the hat on the cat", None, "zz qq"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    log10 = plain_context_tree([t.encode() for t in texts[:5]])
+    expected = {}
+    for i, text in enumerate(texts):
+        padded = b"\xff" * DEPTH + (text or "").encode() + b"\xff"
+        expected[i] = sum(log10(padded[k - DEPTH : k], padded[k]) for k in range(DEPTH, len(padded)))
+    for share in (2.0**-22, 0.05):  # all grams are frequent, few are
+        monkeypatch.setattr(context_tree, "MIN_GRAM_SHARE", share)
+        got = {r.doc_id: r.score for r in score_documents(table, F.col("doc_id") < 5).collect()}
+        assert got == pytest.approx(expected, rel=1e-9)
+
+
+def test_next_byte_probabilities_sum_to_one(spark):
+    contexts = [b"the ", b"zzzz", b"\xff\xff\xff\xff", b"xthe"]
+    rows = [(int.from_bytes(c + bytes([b]), "big"), 1, 3 * (b % 50 == 7 and c[0] < 122)) for c in contexts for b in range(256)]
+    scores = context_tree.score_grams(spark.createDataFrame(rows, "gram long, n long, trained long"))
+    sums = scores.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "log10"))).collect()
+    assert len(sums) == 4 and all(abs(total - 1) < 1e-9 for _, total in sums)
 
 
 def test_scores_and_word_model(docs, no_docs):
