@@ -47,9 +47,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         learned = batch.column(1).to_numpy(zero_copy_only=False)
         for grams, rows in gram_chunks(batch.column(0), DEPTH + 1):
-            found, at, n = np.unique(grams, return_inverse=True, return_counts=True)
-            trained = np.bincount(at, learned[rows], len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(trained)], names=["gram", "n", "trained"])
+            for part, trained in ((grams[learned[rows]], True), (grams[~learned[rows]], False)):
+                found, n = np.unique(part, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(n * trained)], names=["gram", "n", "trained"]
+                )
 
 
 def _ln_gamma(x: np.ndarray) -> np.ndarray:
