@@ -97,6 +97,24 @@ def strict_pairs(gl: DataFrame, swift: DataFrame, gl_cols: list[str], swift_cols
     return out
 
 
+def shared_keys(gl: DataFrame, swift: DataFrame, columns: list[str]) -> DataFrame:
+    """The lines of both sides that pair, without their pairs: ``side``, ``columns``, ``rule`` and ``key``.
+
+    A line comes once per rule whose terms (``key``) some line of the other side
+    shares. A key with many lines on both sides so costs their sum, not their product.
+    """
+
+    def keyed(df: DataFrame, side: str, column: int) -> DataFrame:
+        terms = [F.struct(*(F.col(t[column]).alias(f"t{i}") for i, t in enumerate((pair, *SHARED_TERMS)))) for pair in REFERENCE_PAIRS]
+        rows = df.select(F.lit(side).alias("side"), *columns, F.posexplode(F.array(*terms)).alias("rule", "key"))
+        return rows.dropna(subset=[f"key.t{i}" for i in range(len(SHARED_TERMS) + 1)])
+
+    both = stage(keyed(gl, SIDE_GL, 0).unionByName(keyed(swift, SIDE_SWIFT, 1)), "strict", "keys")
+    on = lambda side: F.max((F.col("side") == side).cast("int"))
+    shared = both.groupBy("rule", "key").agg(on(SIDE_GL).alias("_gl"), on(SIDE_SWIFT).alias("_swift")).where("_gl = 1 AND _swift = 1")
+    return both.join(shared.select("rule", "key"), ["rule", "key"])
+
+
 def _unpaired(left: DataFrame, right: DataFrame, left_is_gl: bool) -> DataFrame:
     """Rows of ``left`` that no rule pairs with any row of ``right``."""
     out = left

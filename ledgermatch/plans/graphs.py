@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
 from ledgermatch.operators.groups import connected_components
+from ledgermatch.operators.strict import shared_keys
 from ledgermatch.plans import matching
 from ledgermatch.sources import tables
 
@@ -19,12 +20,20 @@ def _node(side: str, file_col: str, line_col: str) -> F.Column:
     )
 
 
-def match_groups_of(pairs: DataFrame) -> DataFrame:
-    edges = pairs.select(
-        _node(SIDE_GL, "gl_feed_file_name", "gl_line_no").alias("src"),
-        _node(SIDE_SWIFT, "swift_feed_file_name", "swift_line_no").alias("dst"),
-    ).distinct()
-    comp = connected_components(edges)
+def match_groups_of(keyed: DataFrame) -> DataFrame:
+    """Connected sets of lines that share a key. ``keyed`` is a result of ``shared_keys``.
+
+    Keys are nodes between the two sides, so a key costs one edge per line. They
+    sort after all lines and so never name a group.
+    """
+    line = F.when(F.col("side") == SIDE_GL, _node(SIDE_GL, "feed_file_name", "line_no")).otherwise(
+        _node(SIDE_SWIFT, "feed_file_name", "line_no")
+    )
+    key = F.struct(
+        F.lit(2).alias("rank"), F.lit("key").alias("side"), F.to_json("key").alias("file"), F.col("rule").cast("bigint").alias("line")
+    )
+    edges = keyed.select(line.alias("src"), key.alias("dst")).distinct()
+    comp = connected_components(edges).where("node.rank < 2")
     sizes = comp.groupBy("component").agg(
         F.count_if(F.col("node.rank") == 0).alias("gl_lines"),
         F.count_if(F.col("node.rank") == 1).alias("swift_lines"),
@@ -45,5 +54,5 @@ def match_groups_of(pairs: DataFrame) -> DataFrame:
 def match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ledger and statement lines into connected sets linked by strict pairs."""
     gl, swift, amap = tables.gl_entries(spark, data_dir), tables.swift_lines(spark, data_dir), tables.account_map(spark, data_dir)
-    gl_in, swift_in = matching.staged_strict_inputs(gl, swift, amap)
-    return match_groups_of(matching.pairs_of(gl_in, swift_in))
+    gl_in, swift_in, _, _ = matching.strict_inputs(gl, swift, amap)
+    return match_groups_of(shared_keys(gl_in, swift_in, ["feed_file_name", "line_no"]))

@@ -19,6 +19,7 @@ from ledgermatch.operators.strict import (
     label_strict,
     scope_gl,
     scope_swift,
+    shared_keys,
     strict_pairs,
 )
 from ledgermatch.session import new_run_dir, stage
@@ -57,6 +58,10 @@ CASCADE_CARRY = (
 )
 
 
+# Enough for the labels alone.
+LABEL_CARRY = ("account_number", "account_currency", "dr_cr", "dc_amount")
+
+
 # ---------------------------------------------------------------- cascade
 
 
@@ -90,9 +95,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     )
 
 
-def cascade_labels(spark: SparkSession, data_dir: str, rules: Sequence[MatchRule] = DEFAULT_RULES) -> DataFrame:
+def cascade_labels(
+    spark: SparkSession, data_dir: str, rules: Sequence[MatchRule] = DEFAULT_RULES, carry: Sequence[str] = CASCADE_CARRY
+) -> DataFrame:
+    """The labelled rows of a folder's feeds. Jobs that read few columns pass them as ``carry``,
+    since every rule writes what is carried."""
     gl, swift, amap = _inputs(spark, data_dir)
-    return cascade_rows(gl, swift, amap, rules)
+    return cascade_rows(gl, swift, amap, rules, carry)
 
 
 def run_reconcile_cascade(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -101,7 +110,7 @@ def run_reconcile_cascade(spark: SparkSession, data_dir: str, out_dir: str) -> d
     Quarantined ledger rows go to ``<out_dir>/quarantine`` with the reason.
     """
     gl, swift, amap = _inputs(spark, data_dir)
-    labelled = cascade_rows(gl, swift, amap).select(*CASCADE_COLUMNS)
+    labelled = cascade_rows(gl, swift, amap, carry=LABEL_CARRY).select(*CASCADE_COLUMNS)
     paths = sinks.write_by_side(labelled, f"{out_dir}/labelled")
     sinks.write_table(cascade_quarantine(gl, amap), f"{out_dir}/quarantine")
     paths["quarantine"] = f"{out_dir}/quarantine"
@@ -124,7 +133,7 @@ def reconcile_cascade_as_of(spark: SparkSession, data_dir: str, as_of: str | dt.
     # A plain comparison on the column, so the bound reaches the parquet scan.
     gl = gl.where(F.col("loaded_at") <= bound)
     swift = swift.where(F.col("loaded_at") <= bound)
-    return cascade_rows(gl, swift, amap).select(*CASCADE_COLUMNS)
+    return cascade_rows(gl, swift, amap, carry=LABEL_CARRY).select(*CASCADE_COLUMNS)
 
 
 def _utc_instant(moment: str | dt.datetime) -> dt.datetime:
@@ -155,7 +164,7 @@ def reconcile_cascade_custom_rules(
                 ("val_settle_date", "dc_amount", "account_currency"),
             ),
         )
-    return cascade_labels(spark, data_dir, rules).select(*CASCADE_COLUMNS)
+    return cascade_labels(spark, data_dir, rules, LABEL_CARRY).select(*CASCADE_COLUMNS)
 
 
 def rule_counts(labelled: DataFrame) -> DataFrame:
@@ -177,13 +186,13 @@ def rule_counts(labelled: DataFrame) -> DataFrame:
 
 def cascade_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, and how much money, each cascade rule matched on each side."""
-    return rule_counts(cascade_labels(spark, data_dir))
+    return rule_counts(cascade_labels(spark, data_dir, carry=("dc_amount",)))
 
 
 def cascade_rule_counts_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cascade outcome per mapped account, currency, side and rule."""
     return (
-        cascade_labels(spark, data_dir)
+        cascade_labels(spark, data_dir, carry=LABEL_CARRY)
         .groupBy("side", "account_number", "account_currency", "matching_rule")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("dc_amount").alias("dc_amount_sum"))
         .select(
@@ -425,15 +434,14 @@ def matcher_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, name in enumerate(RULE_LABELS):
         rank = rank.when(F.col("matching_rule") == name, F.lit(i + 1))
     cascade = (
-        cascade_rows(gl, swift, amap)
+        cascade_rows(gl, swift, amap, carry=())
         .groupBy(*key)
         .agg(F.min(rank.otherwise(F.lit(len(RULE_LABELS) + 1))).alias("_best"))
     )
-    strict = (
-        strict_labels(gl, swift, amap)
-        .groupBy(*key)
-        .agg(F.max((F.col("match_status") == MATCHED).cast("int")).alias("_strict_hit"))
-    )
+    gl_in, swift_in, _, _ = strict_inputs(gl, swift, amap)
+    lines = [df.select(F.lit(side).alias("side"), *key[1:]) for df, side in ((gl_in, SIDE_GL), (swift_in, SIDE_SWIFT))]
+    matched = shared_keys(gl_in, swift_in, key[1:]).select(*key, F.lit(1).alias("_strict_hit")).distinct()
+    strict = lines[0].union(lines[1]).distinct().join(matched, key, "left").fillna(0, "_strict_hit")
     labels = F.element_at(F.array(*[F.lit(n) for n in (*RULE_LABELS, UNMATCHED)]), F.col("_best"))
     return (
         cascade.join(strict, key, "inner")
@@ -543,6 +551,6 @@ def explain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the cascade left each open row: no counterpart, another amount or currency, or a
     counterpart that an earlier rule took."""
     gl, swift, amap = _inputs(spark, data_dir)
-    labelled = cascade_rows(gl, swift, amap, carry=("account_number", "account_currency", "dr_cr", "dc_amount"))
+    labelled = cascade_rows(gl, swift, amap, carry=LABEL_CARRY)
     explained = breaks.explain_breaks(stage(labelled, "explain_breaks", "labelled"))
     return explained.select(*CASCADE_COLUMNS[:-1], "reason", "amount_gap")
