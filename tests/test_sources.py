@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgermatch.sources import csv_feeds, sinks, workbooks
 from tests.builders import gl_rows
@@ -39,25 +39,31 @@ def test_strict_read_fails_on_bad_amount(spark, scratch):
         csv_feeds.read_gl(spark, path, mode="strict").collect()
 
 
-def test_workbook_round_trip(spark, scratch):
-    folder = os.path.join(scratch, "books")
-    rows = spark.createDataFrame(
-        [("NOSTRO_GL", 1, "A", "1.50", "x & y"), ("NOSTRO_GL", 2, None, "2", "<z>"), ("NOSTRO_SWIFT", 1, "B", None, "")],
-        "sheet string, row_no int, gl_number string, dc_amount string, gl_name string",
-    ).withColumn("file", F.lit("book"))
-    workbooks.write_workbooks(rows, folder, "file", "sheet", "row_no", ["gl_number", "dc_amount", "gl_name"],
-                              ["GL_NUMBER", "DC_AMOUNT", "GL_NAME"]).collect()
-    read = workbooks.read_workbook_rows(spark, folder)
+def _workbook(path: str) -> None:
+    """A workbook made up for the test: shared and inline text, numbers and a gap."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><sheets><sheet name="NOSTRO_GL" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        f'<Relationship Id="rId1" Type="{office}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f"<sst {main}><si><t>GL_NUMBER</t></si><si><t>x &amp; </t></si></sst>",
+        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+        '<c r="B1" t="inlineStr"><is><t>GL_NAME</t></is></c><c r="C1" t="inlineStr"><is><t>DC_AMOUNT</t></is></c></row>'
+        '<row r="3"><c r="B3" t="s"><v>1</v></c><c r="C3"><v>1.5</v></c></row></sheetData></worksheet>',
+    }
+    with zipfile.ZipFile(path, "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+
+
+def test_workbook_rows(spark, scratch):
+    _workbook(f"{scratch}/book.xlsx")
+    read = workbooks.read_workbook_rows(spark, scratch)
     got = sorted((r["sheet"], r["row_no"], tuple(r["cells"])) for r in read.collect())
-    assert got == [
-        ("NOSTRO_GL", 1, ("GL_NUMBER", "DC_AMOUNT", "GL_NAME")),
-        ("NOSTRO_GL", 2, ("A", "1.50", "x & y")),
-        ("NOSTRO_GL", 3, (None, "2", "<z>")),
-        ("NOSTRO_SWIFT", 1, ("GL_NUMBER", "DC_AMOUNT", "GL_NAME")),
-        ("NOSTRO_SWIFT", 2, ("B", None, "")),
-    ]
-    typed = workbooks.ledger_rows(read).where(F.col("sheet") == "NOSTRO_GL").orderBy("row_no").collect()
-    assert [(r["gl_number"], str(r["dc_amount"]), r["gl_name"]) for r in typed] == [("A", "1.50", "x & y"), (None, "2.00", "<z>")]
+    assert got == [("NOSTRO_GL", 1, ("GL_NUMBER", "GL_NAME", "DC_AMOUNT")), ("NOSTRO_GL", 3, (None, "x & ", "1.5"))]
+    typed = workbooks.ledger_rows(read).collect()
+    assert [(r["gl_number"], r["gl_name"], str(r["dc_amount"])) for r in typed] == [(None, "x & ", "1.50")]
 
 
 def test_malformed_line_fails_the_check(spark, scratch):
