@@ -1,92 +1,89 @@
 """A match-status table kept current across runs.
 
-Each run merges cascade labels for all feed lines landed so far into the
-table by key and commits a new version; a version is visible only once its
-commit record is written, so a run stopped part-way leaves the previous
-version in force and the next run redoes the work.
-
-Labels of old lines can change when new lines arrive (a line may move to an
-earlier rule, which can leave its former counterpart unmatched), but only
-within one (absolute amount, mapped currency) group: every standard matching rule
-requires both to be equal, so lines of different groups never affect each
-other. A run therefore relabels just the groups its new lines touch, plus
-the new lines themselves, and keeps every other row of the table as it is.
-A line whose mapped account or currency changed counts as new in its new group
-and as gone from its old one. Keys that the input no longer gives are removed.
-With rules that do not all share those terms, every line is relabelled.
+The table is split into parts by a hash of the unsigned amount. Every matching
+rule requires equal amounts, so rows of different parts never affect each
+other's labels, and all rows of one feed line lie in the same part.
+
+Each run sums up the rows that each part should be made from: one aggregate over the
+feeds, with no join. Parts whose sum is the one recorded when they were last
+written stay as they are. The others are labelled anew and written to a folder
+of this run, so a small delivery rewrites few parts. New lines, lines that are gone,
+changed mapping rows and changed rules all change the sum.
+
+A run's parts count once its commit record is written. A run stopped part-way
+leaves the earlier parts in force, and the next run redoes its work. Folders that no
+current part lies in may be deleted by whoever keeps the storage.
+
+With rules that do not all compare amounts, any change relabels the whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch import SIDE_GL, SIDE_SWIFT
 from ledgermatch.operators import prepare
 from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule, label_cascade
 from ledgermatch.plans import matching
-from ledgermatch.session import broadcast_if_small, new_run_dir, stage
+from ledgermatch.session import new_run_dir
 from ledgermatch.sources import tables
 
 STATUS_KEY = ("side", "feed_file_name", "line_no", "account_number")
 STATUS_COLUMNS = (*STATUS_KEY, "account_currency", "dr_cr", "dc_amount", "matching_rule")
-GROUP = ("dc_amount", "account_currency")
+#: Parts of a new table. At scale, choose it so that a part holds some hundred megabytes.
+PARTS = 64
+
+_STORED = ("side string, feed_file_name string, line_no long, account_number string, account_currency string, "
+           "dr_cr string, dc_amount decimal(22,4), matching_rule string, part int")
+_COMMIT = "version int, part int, parts int, run string, n_rows long, checksum string"
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+def current_parts(spark: SparkSession, table: str) -> dict[int, Row]:
+    """The latest commit record of each part: at most one row per part reaches the driver."""
     try:
-        commits = spark.read.parquet(f"{table}/_commits")
+        commits = spark.read.schema(_COMMIT).parquet(f"{table}/_commits")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []  # no commit yet
-    return sorted(r["version"] for r in commits.select("version").distinct().collect())
+        return {}  # no commit yet
+    latest = commits.groupBy("part").agg(F.max_by(F.struct(*commits.columns), "version").alias("latest"))
+    return {row["part"]: row for row in latest.select("latest.*").collect()}
 
 
-def current_status(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
+def current_status(spark: SparkSession, table: str) -> DataFrame:
+    """The table's rows as of the last commit; none before the first."""
+    paths = [f"{table}/rows/{row['run']}/part={part}" for part, row in current_parts(spark, table).items() if row["n_rows"]]
+    rows = spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED)
+    return rows.select(*STATUS_COLUMNS)
 
 
-def _same(left: DataFrame, right: DataFrame, columns: Sequence[str] = STATUS_KEY) -> F.Column:
-    cond = None
-    for k in columns:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
+def _with_part(rows: DataFrame, parts: int) -> DataFrame:
+    # Rows without an amount match nothing, so they are spread by their line.
+    key = F.when(F.col("dc_amount").isNull(), F.xxhash64("feed_file_name", "line_no")).otherwise(F.xxhash64("dc_amount"))
+    return rows.withColumn("part", F.pmod(key, F.lit(parts)).cast("int"))
 
 
-def _commit(spark: SparkSession, table: str, rows: DataFrame) -> int:
-    versions = _committed_versions(spark, table)
-    version = (versions[-1] + 1) if versions else 1
-    rows.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table}/_commits")
-    return version
+def _checksums(sides: dict[str, DataFrame], rules: Sequence[MatchRule]) -> dict[int, str]:
+    """Per part, a sum over all that its labels depend on, whatever the order of its rows."""
+    hashed = None
+    for side, rows in sides.items():
+        terms = {c for rule in rules for c in (rule.gl_columns if side == SIDE_GL else rule.swift_columns)}
+        used = [F.coalesce(F.col(c).cast("string"), F.lit("\0"))  # a hash skips nulls
+                for c in (*STATUS_KEY[1:], "account_currency", "dr_cr", "dc_amount", *sorted(terms & set(rows.columns)))]
+        one = rows.select("part", F.xxhash64(F.lit(side), F.lit(repr(tuple(rules))), *used).cast("decimal(20,0)").alias("h"))
+        hashed = one if hashed is None else hashed.unionByName(one)
+    sums = hashed.groupBy("part").agg(F.concat_ws("/", F.count("h"), F.sum("h")).alias("checksum"))
+    return {row["part"]: row["checksum"] for row in sums.collect()}
 
 
-def merge_status(spark: SparkSession, table: str, labels: DataFrame, keys: DataFrame | None = None) -> int:
-    """Merge ``labels`` into the table by key (null account numbers are values):
-    keys present in ``labels`` take its values, other keys are kept. Given
-    ``keys``, all keys that the input holds, those not among them are removed."""
-    fresh = labels.select(*STATUS_COLUMNS).dropDuplicates(list(STATUS_KEY))
-    current = current_status(spark, table)
-    if current is not None and keys is not None:
-        current = current.join(keys, _same(current, keys), "left_semi")
-    merged = fresh if current is None else current.join(fresh, _same(current, fresh), "left_anti").unionByName(fresh)
-    return _commit(spark, table, merged)
-
-
-def _groups_are_shared(rules: Sequence[MatchRule]) -> bool:
-    return all(
-        all(g in rule.gl_columns and g in rule.swift_columns
-            and rule.gl_columns.index(g) == rule.swift_columns.index(g) for g in GROUP)
-        for rule in rules
-    )
+def _amounts_are_compared(rules: Sequence[MatchRule]) -> bool:
+    return all(("dc_amount", "dc_amount") in zip(rule.gl_columns, rule.swift_columns) for rule in rules)
 
 
 def upsert_run(
@@ -95,54 +92,46 @@ def upsert_run(
     table: str,
     landed_by: dt.datetime | None = None,
     rules: Sequence[MatchRule] = DEFAULT_RULES,
-) -> int:
-    """One run over the lines landed by ``landed_by`` (all when None)."""
+    parts: int = PARTS,
+) -> list[int]:
+    """One run over the lines landed by ``landed_by`` (all when None). Returns the parts rewritten.
+
+    A table keeps the number of ``parts`` that it started with. Runs on one table must
+    not overlap in time.
+    """
     gl, swift, amap = tables.gl_entries(spark, data_dir), tables.swift_lines(spark, data_dir), tables.account_map(spark, data_dir)
     if landed_by is not None:
         bound = F.lit(landed_by)
-        gl = gl.where(F.col("loaded_at") <= bound)
-        swift = swift.where(F.col("loaded_at") <= bound)
-    gl_rows = prepare.cascade_gl(gl, amap).rows
-    swift_rows = prepare.cascade_swift(swift, amap)
-    current = current_status(spark, table)
-    both = stage(
-        gl_rows.select(F.lit("NOSTRO_GL").alias("side"), *STATUS_KEY[1:], *GROUP).unionByName(
-            swift_rows.select(F.lit("NOSTRO_SWIFT").alias("side"), *STATUS_KEY[1:], *GROUP)
-        ).distinct(),
-        "upsert_match_status", "keys",
-    )
-    if current is not None and _groups_are_shared(rules):
-        state = (*STATUS_KEY, *GROUP)
-        new = stage(both.join(current, _same(both, current, state), "left_anti"), "upsert_match_status", "new")
-        gone = current.join(both, _same(current, both, state), "left_anti")
-        touched = broadcast_if_small(
-            stage(
-                new.select(*GROUP).union(gone.select(*GROUP)).dropna()
-                .select(*[F.col(c).alias(f"_t_{c}") for c in GROUP]).distinct(),
-                "upsert_match_status", "touched",
-            )
-        )
-        new_keys = new.select(*[F.col(k).alias(f"_n_{k}") for k in STATUS_KEY]).distinct().withColumn("_new", F.lit(True))
-
-        def affected(rows: DataFrame, side: str) -> DataFrame:
-            in_group = rows.join(
-                touched, [rows[c] == touched[f"_t_{c}"] for c in GROUP], "left"
-            ).withColumn("_touched", F.col(f"_t_{GROUP[0]}").isNotNull()).drop(*[f"_t_{c}" for c in GROUP])
-            keyed = in_group.withColumn("side", F.lit(side))
-            cond = None
-            for k in STATUS_KEY:
-                term = keyed[k].eqNullSafe(new_keys[f"_n_{k}"])
-                cond = term if cond is None else cond & term
-            flagged = keyed.join(new_keys, cond, "left").drop(*[f"_n_{k}" for k in STATUS_KEY])
-            return flagged.where(F.col("_touched") | F.coalesce(F.col("_new"), F.lit(False))).drop(
-                "_touched", "_new", "side"
-            )
-
-        labels = label_cascade(affected(gl_rows, "NOSTRO_GL"), affected(swift_rows, "NOSTRO_SWIFT"), rules,
-                               carry=matching.CASCADE_CARRY)
-    else:
-        labels = label_cascade(gl_rows, swift_rows, rules, carry=matching.CASCADE_CARRY)
-    return merge_status(spark, table, labels.select(*STATUS_COLUMNS), both)
+        gl, swift = gl.where(F.col("loaded_at") <= bound), swift.where(F.col("loaded_at") <= bound)
+    before = current_parts(spark, table)
+    parts = next((row["parts"] for row in before.values()), parts)
+    sides = {
+        SIDE_GL: _with_part(prepare.cascade_gl(gl, amap).rows, parts),
+        SIDE_SWIFT: _with_part(prepare.cascade_swift(swift, amap), parts),
+    }
+    now = _checksums(sides, rules)
+    was = {part: row["checksum"] for part, row in before.items() if row["checksum"]}
+    changed = sorted(part for part in now.keys() | was.keys() if now.get(part) != was.get(part))
+    if changed and not _amounts_are_compared(rules):
+        changed = sorted(now.keys() | was.keys())
+    if not changed:
+        return []
+
+    touched = [rows.where(F.col("part").isin(changed)) for rows in sides.values()]
+    labelled = label_cascade(*touched, rules, carry=(*matching.LABEL_CARRY, "part"))
+    # An account mapped twice with different currencies has one row: that of the first currency.
+    rest = F.struct("account_currency", "dr_cr", "dc_amount", "matching_rule")
+    rows = labelled.groupBy("part", *STATUS_KEY).agg(F.min(rest).alias("_rest")).select("part", *STATUS_KEY, "_rest.*")
+    run = uuid.uuid4().hex
+    # Gathers each part in few files, and splits a part that one amount fills.
+    rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table}/rows/{run}")
+
+    written = spark.read.schema(_STORED).parquet(f"{table}/rows/{run}").groupBy("part").count().collect()
+    n_rows = {row["part"]: row["count"] for row in written}
+    version = 1 + max((row["version"] for row in before.values()), default=0)
+    records = [(version, part, parts, run, n_rows.get(part, 0), now.get(part)) for part in changed]
+    spark.createDataFrame(records, _COMMIT).coalesce(1).write.mode("append").parquet(f"{table}/_commits")
+    return changed
 
 
 DEFAULT_RUNS = (
@@ -163,4 +152,4 @@ def upsert_match_status(
     table = table or new_run_dir(spark, "upsert_match_status")
     for landed_by in runs:
         upsert_run(spark, data_dir, table, landed_by)
-    return current_status(spark, table).select(*STATUS_COLUMNS)
+    return current_status(spark, table)

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import incremental, matching
+from tests.builders import gl_rows, mapping_rows, swift_rows
 
 UTC = dt.timezone.utc
 
@@ -35,8 +36,8 @@ def test_restart_after_uncommitted_write(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     table = os.path.join(scratch, "status")
     incremental.upsert_run(spark, folder, table, dt.datetime(2026, 9, 1, tzinfo=UTC))
-    # A stopped run may leave a written but uncommitted version behind.
-    spark.createDataFrame([("x",)], "junk string").write.parquet(os.path.join(table, "v=2"))
+    # A stopped run may leave written but uncommitted parts behind.
+    spark.createDataFrame([("x", 1)], "junk string, part int").write.partitionBy("part").parquet(os.path.join(table, "rows", "stopped"))
     assert incremental.current_status(spark, table).count() > 0
     incremental.upsert_run(spark, folder, table)
     full = matching.cascade_labels(spark, folder).select(*incremental.STATUS_COLUMNS).dropDuplicates(
@@ -61,3 +62,36 @@ def test_mapping_changes_reach_the_table(spark, data_root, scratch):
         full = matching.cascade_labels(spark, folder).select(*incremental.STATUS_COLUMNS).dropDuplicates(
             list(incremental.STATUS_KEY))
         assert _rows(got) == _rows(full)
+
+
+def test_small_delivery_rewrites_few_parts(spark, scratch):
+    table = os.path.join(scratch, "status_in_parts")
+    amap = mapping_rows(spark, [{"sierra_account_numbers": "1", "account_number": "A", "account_currency": "USD"}])
+    # Made-up lines: a hundred amounts on each side, none with a counterpart yet.
+    gl = [{"entity_id": "1", "cash_amt": f"{n}.00", "trans_num": f"T{n}"} for n in range(100)]
+    swift = [{"nostro_account": "A", "amount": f"{n}.00", "transation_reference": "none"} for n in range(100)]
+    late = {"nostro_account": "A", "amount": "7.0", "transation_reference": "T7"}
+
+    def deliver(name, gl, swift):
+        folder = os.path.join(scratch, name)
+        for table_name, rows in (("account_map", amap), ("gl_entries", gl_rows(spark, gl)), ("swift_lines", swift_rows(spark, swift))):
+            rows.write.parquet(os.path.join(folder, f"{table_name}.parquet"))
+        return folder
+
+    first, second = deliver("first", gl, swift), deliver("second", gl, [*swift, late])
+    assert len(incremental.upsert_run(spark, first, table)) > 30
+    assert incremental.upsert_run(spark, first, table) == []
+    assert len(incremental.upsert_run(spark, second, table)) == 1
+    status = incremental.current_status(spark, table)
+    assert status.count() == 201
+    assert {(r["side"], r["line_no"]) for r in status.where("matching_rule = 'Rule 1'").collect()} == {
+        ("NOSTRO_GL", 8), ("NOSTRO_SWIFT", 101)}
+    # Lines that the feeds no longer hold leave the table.
+    assert len(incremental.upsert_run(spark, deliver("third", gl[:99], [*swift, late]), table)) == 1
+    assert incremental.current_status(spark, table).count() == 200
+
+
+def test_empty_feeds_give_an_empty_table(spark, scratch):
+    for name, rows in (("account_map", mapping_rows(spark, [])), ("gl_entries", gl_rows(spark, [])), ("swift_lines", swift_rows(spark, []))):
+        rows.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert incremental.upsert_match_status(spark, scratch).collect() == []
