@@ -1,10 +1,10 @@
 """Consolidated-ledger workbooks (``.xlsx``), read by the folder.
 
-The folder is listed as binary files and each task parses whole
-workbooks (a zip of XML parts) with the standard library, emitting one row
-per sheet row: file, sheet, row number and the row's cell values as text, in
-column order with gaps as nulls. A workbook cannot be split, so the job
-scales with the number of files, which are spread over tasks.
+The folder is listed as binary files, and each task reads whole workbooks (a
+zip of XML parts). Sheets are unpacked and parsed as a stream and go on in
+batches of a few thousand rows, so however long a sheet is, a task holds only
+the packed file, its table of shared texts and one batch. A workbook can't be
+split, so the job scales with the number of files, which are spread over tasks.
 
 Values only: shared strings, inline strings, numbers (as written), booleans
 and formula results; styles and dates stay as their stored text or serial
@@ -14,6 +14,7 @@ numbers.
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -25,8 +26,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.session import broadcast_if_small
-
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -38,7 +37,8 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW_SCHEMA = "path string, sheet string, row_no bigint, cells array<string>"
+ROW_SCHEMA = "path string, sheet string, row_no bigint, cells array<string>, headings array<string>"
+BATCH_ROWS = 4096
 
 # Display headings of the consolidated ledger and their internal names.
 LEDGER_HEADINGS = {
@@ -72,66 +72,89 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The part's elements named ``tag``, one at a time; each is dropped before the next is read."""
+    with book.open(part) as stream:
+        parents = []
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                parents[-1].remove(element)
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return None if node is None else _text(node)
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    return {"1": "TRUE"}.get(value.text, "FALSE") if kind == "b" else value.text
+
+
 def parse_workbook(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
-    """Yield (sheet name, row number, cell texts) for every row of every sheet."""
+    """Yield (sheet name, row number, cell texts) for every row of every sheet.
+
+    Rows and cells without a position of their own follow the one before them.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as book:
-        names = set(book.namelist())
         shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        if "xl/sharedStrings.xml" in book.namelist():
+            shared = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
         rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
         for sheet in workbook.findall("m:sheets/m:sheet", _NS):
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            part = target if target.startswith("xl/") else f"xl/{target}"
-            root = ElementTree.fromstring(book.read(part))
-            for row in root.findall("m:sheetData/m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for pos, cell in enumerate(row.findall("m:c", _NS)):
-                    ref = cell.get("r")
-                    col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-                    kind = cell.get("t")
-                    value = cell.find("m:v", _NS)
-                    if kind == "s" and value is not None:
-                        cells[col] = shared[int(value.text)]
-                    elif kind == "inlineStr":
-                        node = cell.find("m:is", _NS)
-                        cells[col] = _text(node) if node is not None else None
-                    elif kind == "b" and value is not None:
-                        cells[col] = "TRUE" if value.text == "1" else "FALSE"
-                    else:
-                        cells[col] = value.text if value is not None else None
-                width = max(cells) + 1 if cells else 0
-                yield sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+            row_no = 0
+            for row in _elements(book, target if target.startswith("xl/") else f"xl/{target}", "row"):
+                row_no = int(row.get("r") or row_no + 1)
+                cells: list[str | None] = []
+                for cell in row.findall("m:c", _NS):
+                    if cell.get("r"):
+                        column = _column_index(_CELL_REF.match(cell.get("r")).group(1))
+                        cells.extend([None] * (column - len(cells)))
+                    cells.append(_cell_text(cell, shared))
+                yield sheet.get("name"), row_no, cells
+
+
+def _with_headings(rows: Iterator[tuple[str, int, list[str | None]]]) -> Iterator[tuple]:
+    """Adds the cells of each sheet's first row to all rows after it."""
+    current, headings = None, None
+    for sheet, row_no, cells in rows:
+        if sheet == current:
+            yield sheet, row_no, cells, headings
+        else:
+            current, headings = sheet, cells
+            yield sheet, row_no, cells, None
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = pa.list_(pa.string())
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            out_path, out_sheet, out_row, out_cells = [], [], [], []
-            for sheet, row_no, cells in parse_workbook(content):
-                out_path.append(path)
-                out_sheet.append(sheet)
-                out_row.append(row_no)
-                out_cells.append(cells)
-            if out_path:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            rows = _with_headings(parse_workbook(content.as_py()))
+            while chunk := list(itertools.islice(rows, BATCH_ROWS)):
+                sheets, numbers, cells, headings = zip(*chunk)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(out_path, pa.string()),
-                        pa.array(out_sheet, pa.string()),
-                        pa.array(out_row, pa.int64()),
-                        pa.array(out_cells, pa.list_(pa.string())),
-                    ],
-                    names=["path", "sheet", "row_no", "cells"],
+                    [pa.array([path.as_py()] * len(chunk), pa.string()), pa.array(sheets, pa.string()),
+                     pa.array(numbers, pa.int64()), pa.array(cells, texts), pa.array(headings, texts)],
+                    names=["path", "sheet", "row_no", "cells", "headings"],
                 )
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per sheet row of every workbook under ``folder``."""
+    """One row per sheet row of every workbook under ``folder``.
+
+    ``headings`` repeats the sheet's first row on all rows after it, so that naming the
+    cells takes no second read. It is null on the first row itself.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
     # One task per file keeps a large workbook from sharing a task's memory.
     files = files.select("path", "content").repartition(F.col("path"))
@@ -142,26 +165,18 @@ def ledger_rows(rows: DataFrame, headings: dict[str, str] = LEDGER_HEADINGS) ->
     """Typed consolidated-ledger rows from workbook rows: the first row of each sheet
     holds the headings, the rest are data. Unknown headings are ignored and
     missing ones come out null."""
-    # The heading row of each sheet: one aggregate row per sheet (combined
-    # map-side), so a long sheet never lands in one task.
-    heads = rows.groupBy("path", "sheet").agg(
-        F.min_by("cells", "row_no").alias("_names"), F.min("row_no").alias("_head")
-    )
-    data = rows.join(broadcast_if_small(heads), ["path", "sheet"]).where(F.col("row_no") > F.col("_head"))
-    n = F.least(F.size("_names"), F.size("cells"))
-    by_name = F.map_from_arrays(F.slice("_names", 1, n), F.slice("cells", 1, n))
     typed = {
         "dc_amount": "decimal(18,2)",
         "total_debit": "decimal(18,2)",
         "total_credit": "decimal(18,2)",
         "ageing": "double",
     }
-    return data.select(
+    return rows.where(F.col("headings").isNotNull()).select(
         "path",
         "sheet",
         "row_no",
         *[
-            F.element_at(by_name, F.lit(heading)).try_cast(typed.get(name, "string")).alias(name)
+            F.get("cells", (F.array_position("headings", heading) - 1).cast("int")).try_cast(typed.get(name, "string")).alias(name)
             for heading, name in headings.items()
         ],
     )

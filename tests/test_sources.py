@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from ledgermatch.sources import csv_feeds, sinks, workbooks
@@ -66,6 +67,24 @@ def test_workbook_rows(spark, scratch):
     assert [(r["gl_number"], r["gl_name"], str(r["dc_amount"])) for r in typed] == [(None, "x & ", "1.50")]
 
 
+def test_long_sheet_is_read_in_bounded_batches(tmp_path):
+    _workbook(tmp_path / "book.xlsx")
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rows = 3 * workbooks.BATCH_ROWS + 1
+    # A made-up sheet whose rows and cells have no positions of their own.
+    sheet = f"<worksheet {main}><sheetData>" + "".join(f"<row><c><v>{n}</v></c></row>" for n in range(rows)) + "</sheetData></worksheet>"
+    with zipfile.ZipFile(tmp_path / "book.xlsx") as old, zipfile.ZipFile(tmp_path / "long.xlsx", "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if "sheet1" in name else old.read(name))
+    content = (tmp_path / "long.xlsx").read_bytes()
+    files = pa.RecordBatch.from_pydict({"path": ["long"], "content": [content]})
+    batches = list(workbooks._parse_batches(iter([files])))
+    assert [b.num_rows for b in batches] == [workbooks.BATCH_ROWS] * 3 + [1]
+    got = [r for b in batches for r in b.to_pylist()]
+    assert [(r["row_no"], r["cells"]) for r in got] == [(n + 1, [str(n)]) for n in range(rows)]
+    assert got[0]["headings"] is None and all(r["headings"] == ["0"] for r in got[1:])
+
+
 def test_malformed_line_fails_the_check(spark, scratch):
     folder = os.path.join(scratch, "bad_csv")
     os.makedirs(folder)
