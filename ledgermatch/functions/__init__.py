@@ -15,6 +15,7 @@ from ledgermatch.functions.classify import (
 )
 from ledgermatch.functions.dates import (
     parse_gl_value_date,
+    parse_iso_date,
     parse_swift_value_date,
     utc_date,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "dr_cr_two_way",
     "parse_amount",
     "parse_gl_value_date",
+    "parse_iso_date",
     "parse_swift_value_date",
     "utc_date",
 ]

@@ -11,10 +11,15 @@ _YYMMDD = r"^[0-9]{6}$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def parse_iso_date(text: Column) -> Column:
+    """``YYYY-MM-DD``, a real date, else null."""
+    return F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def parse_gl_value_date(text: Column) -> Column:
     """Ledger value date: ``YYYY-MM-DD`` or ``DD/MM/YYYY``, a real date, else null."""
     return F.coalesce(
-        F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd")),
+        parse_iso_date(text),
         F.when(text.rlike(_DMY), F.try_to_date(text, "dd/MM/yyyy")),
     )
 
@@ -22,7 +27,7 @@ def parse_gl_value_date(text: Column) -> Column:
 def parse_swift_value_date(text: Column) -> Column:
     """Statement value date: ``YYYY-MM-DD`` or ``YYMMDD`` (meaning 20YY), else null."""
     return F.coalesce(
-        F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-MM-dd")),
+        parse_iso_date(text),
         F.when(
             text.rlike(_YYMMDD),
             F.try_to_date(F.concat(F.lit("20"), text), "yyyyMMdd"),

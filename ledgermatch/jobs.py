@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.plans import closing, counterparts, graphs, incremental, landing, matching, quality, reports, statements
+from ledgermatch.plans import closing, counterparts, graphs, incremental, landing, matching, open_lines, quality, reports, statements
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +29,9 @@ JOBS: dict[str, Job] = {
     "explain_breaks": matching.explain_breaks,
     "pair_lines_one_to_one": counterparts.pair_lines_one_to_one,
     "propose_account_mappings": counterparts.propose_account_mappings,
+    "prove_account_balances": open_lines.prove_account_balances,
+    "roll_forward_breaks": open_lines.roll_forward_breaks,
+    "clear_grouped_breaks": open_lines.clear_grouped_breaks,
     "match_groups": graphs.match_groups,
     "upsert_match_status": incremental.upsert_match_status,
     "close_statement_date": closing.close_statement_date,
