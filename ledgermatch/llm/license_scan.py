@@ -1,6 +1,6 @@
 """Finding licence notices with a positional index of rare words.
 
-The index is built from short licence texts. Of each it keeps the three words
+The index is built from passages of licence texts. Of each it keeps the three words
 that the fewest documents contain, each with its position. A document's words
 are looked up there; a hit at position i of a word that stands at position p in
 a licence text says that the text would start at i - p. Where two hits agree on
@@ -23,7 +23,9 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANCHORS = 3
 
 #: (label, licence text, key phrase that must be found). The first three are
-#: the names of licences; the others are the opening lines of notices.
+#: the names of licences; the others are passages of notices. Labels with a version
+#: or variant come from passages whose key phrase tells it from its relatives, and
+#: stand beside the label of the family.
 NOTICES = (
     ("mit", "mit license", "mit license"),
     ("apache", "apache license", "apache license"),
@@ -37,6 +39,19 @@ NOTICES = (
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("apache-2.0", "apache license version 2 0", "apache license version 2 0"),
+    ("gpl-2.0-or-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3.0-or-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("lgpl-2.1-or-later", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("lgpl-3.0-or-later", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("agpl-3.0-or-later", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version", "gnu affero general public license as published by the free software foundation either version 3 of the license"),
+    ("bsd-3-clause", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("epl-1.0", "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+    ("epl-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
 )
 N_NAMES = 3
 

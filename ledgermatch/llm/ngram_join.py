@@ -1,8 +1,9 @@
 """Joining documents whose five-word shingles overlap (Jaccard similarity).
 
-1. Every document gets MinHash values, grouped into bands of ``rows`` values.
-   The number of bands is the least that finds a pair at the threshold with the
-   wanted probability. Documents with the same set of shingles form one class
+1. Every document gets MinHash values, grouped into bands of several values.
+   There are just enough bands to find a pair at the threshold with the
+   wanted probability, and as many values per band as a limit on all values allows,
+   since longer bands bring fewer dissimilar documents together. Documents with the same set of shingles form one class
    and go on as one node, so exact copies cost nothing from here on.
 2. Nodes that share a band hash form a bucket. Instead of all pairs, each member
    is compared with one pivot of its bucket, on full shingle sets. The pivot is
@@ -40,15 +41,26 @@ from ledgermatch.llm.text import fresh, same_row
 from ledgermatch.operators.groups import connected_components
 from ledgermatch.session import stage
 
-ROWS = 5
+#: The most MinHash values that a document gets.
+VALUES = 100
 _SIGNED = "doc_id long, key long, a long, b long, bands array<long>"
 #: Shingles hashed by all seeds at once; bounds the memory that a very long text takes.
 _AT_ONCE = 4096
 
 
-def bands_for(threshold: float, recall: float, rows: int = ROWS) -> int:
-    """The least number of bands that finds a pair at the threshold with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+def banding(threshold: float, recall: float, values: int = VALUES) -> tuple[int, int]:
+    """How many bands, and how many values in each.
+
+    Finds a pair at the threshold with probability ``recall``. Of the ways that take at
+    most ``values`` values in all, it is the one with the longest bands, or with bands of one if none does.
+    """
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows))) if threshold < 1 else 1
+
+    rows = 1
+    while (rows + 1) * bands(rows + 1) <= values:
+        rows += 1
+    return bands(rows), rows
 
 
 def _minima(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -215,11 +227,11 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
     words, null texts among them, are like no other. A row without an id goes by
     the hash of its text instead. Rows that share an id count as one document.
     """
-    bands = bands_for(threshold, recall)
+    bands, rows_per_band = banding(threshold, recall)
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     signed = stage(
         documents.select(F.col("doc_id").cast("long"), key.alias("key"), word_hashes().alias("words"))
-        .mapInArrow(lambda batches: _sign(batches, bands, ROWS), _SIGNED),
+        .mapInArrow(lambda batches: _sign(batches, bands, rows_per_band), _SIGNED),
         "ngram_join", "signed",
     )
     classes = stage(

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.license_scan import scan_licenses
+from ledgermatch.llm.license_scan import NOTICES, scan_licenses
 from ledgermatch.llm.line_dedup import drop_shared_lines
 from ledgermatch.llm.quality_rules import apply_quality_rules, binomial_tail, learn_levels, with_measures
 
@@ -114,3 +114,15 @@ def test_licence_notice_with_a_changed_word(spark):
     rows = {r.doc_id: r.licenses.matches for r in scan_licenses(docs).collect()}
     assert rows[2] == []
     assert [m.start for m in rows[1] if m.notice == 3] == [2] and sum(m.notice == 0 for m in rows[1]) == 500
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    # Each indexed passage in a made-up text of its own.
+    rows = [(n, f"Made up. {text.capitalize()}, and so on") for n, (_, text, _) in enumerate(NOTICES)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    versioned = {n for n, (label, _, _) in enumerate(NOTICES) if any(c.isdigit() for c in label)}
+    for r in scan_licenses(docs).collect():
+        found = {m.notice: m for m in r.licenses.matches}
+        assert found[r.doc_id].start == 2 and found[r.doc_id].score > 0.999
+        if r.doc_id in versioned:
+            assert versioned & set(found) == {r.doc_id}

@@ -10,7 +10,7 @@ from made_up_texts import prose
 
 from ledgermatch.llm import decontaminate
 from ledgermatch.llm.decontaminate import Item, ItemIndex, NearFingerprints, drop_contaminated, find_passages
-from ledgermatch.llm.ngram_join import keep_one_of_each, similar_documents
+from ledgermatch.llm.ngram_join import banding, keep_one_of_each, similar_documents
 from ledgermatch.llm.shingles import shingle_hashes
 
 
@@ -55,6 +55,13 @@ def test_classes_equal_all_pairs(spark):
     assert len(kept) == len(set(got.values())) and {got[i] for i in kept} == set(got.values())
 
 
+def test_bands_reach_the_wanted_recall():
+    for threshold, recall, values in ((0.8, 0.999, 100), (0.5, 0.9, 100), (0.9, 0.99, 64), (1, 0.99, 8), (0.2, 0.9, 10)):
+        bands, rows = banding(threshold, recall, values)
+        assert 1 - (1 - threshold**rows) ** bands >= recall
+        assert bands * rows <= values or rows == 1
+
+
 def test_odd_and_empty_tables(docs, no_docs):
     assert similar_documents(docs).count() == docs.count()
     assert similar_documents(no_docs).count() == 0
