@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgermatch.operators import breaks
 from ledgermatch.operators.breaks import nearest_gaps
 from ledgermatch.plans import closing, matching
 from tests.builders import gl_rows, mapping_rows, swift_rows
@@ -91,3 +92,19 @@ def test_closing_a_date_marks_reversals_on_all_copies_and_all_outputs_agree(spar
     statuses = spark.read.parquet(f"{out}/ledger").groupBy("matching_status").count().collect()
     assert dict(map(tuple, statuses)) == {"Reversal": 3, "MATCHED": 2, "UNMATCHED": 2}
     assert spark.read.parquet(f"{out}/labelled").count() == 5
+
+
+def test_only_rows_that_share_a_reference_with_a_break_are_compared(spark, scratch, monkeypatch):
+    gl = [{"entity_id": "E1", "trans_num": f"T{i}", "cash_amt": "5"} for i in range(20)]
+    swift = [{"nostro_account": "001", "transation_reference": f"T{i}", "amount": "5" if i else "6"} for i in range(20)]
+    kept, stage = {}, breaks.stage
+
+    def counted(df, job, name):
+        out = stage(df, job, name)
+        kept[name] = out.count()
+        return out
+
+    monkeypatch.setattr(breaks, "stage", counted)
+    explained = matching.explain_breaks(spark, _folder(spark, scratch, gl, swift)).collect()
+    assert [(r.reason, r.amount_gap) for r in explained] == [("amount_differs", 1)] * 2
+    assert kept["related"] == 2

@@ -171,3 +171,21 @@ def test_unpaired_rows_by_identity_equal_rule_wise_anti_joins(case):
     by_rules = _labels(label_strict(gl_in, swift_in, cols), "match_status")
     by_identity = _labels(label_strict(gl_in, swift_in, cols, line_identity=["feed_file_name", "line_no"]), "match_status")
     assert by_rules == by_identity
+
+
+def test_matched_rows_take_no_part_in_later_rules(spark):
+    # Made-up rows: each of the first three references is matched by another rule.
+    gl = [("A", None), (None, "B"), (None, "C"), ("D", None)]
+    sw = [("A", None), (None, "B"), ("C", None), ("E", None)]
+    side = lambda rows, names: spark.createDataFrame(
+        [(i, *row, 1, "USD") for i, row in enumerate(rows)], f"line_no long, {names}, dc_amount int, account_currency string"
+    )
+    out = label_cascade(
+        side(gl, "trans_num string, external_tx_num string"),
+        side(sw, "transation_reference string, institution_reference string"), carry=("line_no",),
+    )
+    assert Counter(r.matching_rule for r in out.collect()) == {"Rule 1": 2, "Rule 2": 2, "Rule 3": 2, "Unmatched": 2}
+    written = Counter()
+    for file in out.inputFiles():
+        written[file.split("/")[-2]] += spark.read.parquet(file).count()
+    assert written == {"after_rule_1": 8, "after_rule_2": 6, "after_rule_3": 4}
