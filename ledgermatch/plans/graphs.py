@@ -23,17 +23,16 @@ def _node(side: str, file_col: str, line_col: str) -> F.Column:
 def match_groups_of(keyed: DataFrame) -> DataFrame:
     """Connected sets of lines that share a key. ``keyed`` is a result of ``shared_keys``.
 
-    Keys are nodes between the two sides, so a key costs one edge per line. They
-    sort after all lines and so never name a group.
+    Every line is linked to the least line of each of its keys, so a key costs one
+    edge per line, and the graph holds nothing but lines.
     """
     line = F.when(F.col("side") == SIDE_GL, _node(SIDE_GL, "feed_file_name", "line_no")).otherwise(
         _node(SIDE_SWIFT, "feed_file_name", "line_no")
     )
-    key = F.struct(
-        F.lit(2).alias("rank"), F.lit("key").alias("side"), F.to_json("key").alias("file"), F.col("rule").cast("bigint").alias("line")
-    )
-    edges = keyed.select(line.alias("src"), key.alias("dst")).distinct()
-    comp = connected_components(edges).where("node.rank < 2")
+    lines = keyed.select("rule", "key", line.alias("src"))
+    least = lines.groupBy("rule", "key").agg(F.min("src").alias("dst"))
+    edges = lines.join(least, ["rule", "key"]).select("src", "dst")
+    comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(
         F.count_if(F.col("node.rank") == 0).alias("gl_lines"),
         F.count_if(F.col("node.rank") == 1).alias("swift_lines"),
