@@ -46,14 +46,17 @@ def pair_in_order(lines: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     found, left = [], lines
     for n, name in enumerate(rule_names):
         shared = [f"reference_{n}", "dc_amount", "account_currency"]
+        keyed = left.dropna(subset=shared)
+        # Only values that both sides carry can pair, and only their lines are numbered.
+        both = keyed.groupBy(*shared).agg(F.min("side").alias("_least"), F.max("side").alias("_most")).where("_least < _most")
         numbered = number_within_groups(
-            left.dropna(subset=shared).withColumn("_group", F.struct(*shared, "side")),
+            keyed.join(both, shared).select(F.struct(*shared, "side").alias("_group"), "value_date", *LINE[1:]),
             "_group", [F.col("value_date").asc_nulls_last(), F.col("feed_file_name"), F.col("line_no")], "_nth",
         )
 
         def ends(side: str, prefix: str) -> DataFrame:
-            return numbered.where(F.col("side") == side).select(
-                *shared, "_nth", *(F.col(c).alias(f"{prefix}_{c}") for c in LINE[1:])
+            return numbered.where(F.col("_group.side") == side).select(
+                *(F.col(f"_group.{c}").alias(c) for c in shared), "_nth", *(F.col(c).alias(f"{prefix}_{c}") for c in LINE[1:])
             )
 
         pairs = stage(

@@ -61,3 +61,18 @@ def test_blank_ledger_amount_is_missing_not_unreadable(spark):
     amap = mapping_rows(spark, MAPPING)
     out = matching.cascade_rows(gl, swift_rows(spark, []), amap).collect()
     assert [(r.line_no, r.dc_amount, r.dr_cr, r.matching_rule) for r in out] == [(1, None, "Cr", "Unmatched")]
+
+
+def test_only_lines_with_a_partner_are_numbered(spark, scratch, monkeypatch):
+    numbered, number = [], counterparts.number_within_groups
+
+    def counted(df, *args):
+        numbered.append(df.count())
+        return number(df, *args)
+
+    monkeypatch.setattr(counterparts, "number_within_groups", counted)
+    gl = [{"entity_id": "E1", "trans_num": f"T{i}", "cash_amt": "5"} for i in range(9)]
+    folder = _folder(spark, scratch, gl, [{"nostro_account": "001", "transation_reference": "T3", "amount": "5"}], MAPPING)
+    got = counterparts.pair_lines_one_to_one(spark, folder).collect()
+    assert [(r.gl_line_no, r.swift_line_no) for r in got if r.swift_line_no] == [(4, 1)] and len(got) == 9
+    assert numbered == [2, 0, 0]
