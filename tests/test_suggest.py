@@ -87,3 +87,20 @@ def test_held_out_matches_rank_first(spark, data_root):
     joined = truth.join(top, ["gl_feed_file_name", "gl_line_no", "swift_feed_file_name", "swift_line_no"])
     n_truth = truth.select("gl_feed_file_name", "gl_line_no").distinct().count()
     assert joined.count() / n_truth > 0.9
+
+
+def test_values_of_one_side_alone_are_not_numbered(spark, monkeypatch):
+    numbered, number = [], suggest.number_within_groups
+
+    def counted(df, *args):
+        numbered.append(df.count())
+        return number(df, *args)
+
+    monkeypatch.setattr(suggest, "number_within_groups", counted)
+    day = dt.date(2026, 7, 1)
+    # Made-up lines: one ledger line shares its amount with the only statement line.
+    rows = [(SIDE_GL, "F", i, "A", "Unmatched", Decimal(i), "Dr", day, f"G{i}", None) for i in range(1, 10)]
+    rows.append((SIDE_SWIFT, "F", 1, "A", "Unmatched", Decimal(4), "Dr", day, "S", None))
+    found = suggest.candidates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.g_line_no, r.s_line_no) for r in found] == [(4, 1)]
+    assert numbered == [2, 2]
