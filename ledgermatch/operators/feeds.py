@@ -85,23 +85,41 @@ def unmapped_keys(lines_with_flag: DataFrame) -> DataFrame:
     )
 
 
+#: Lines whose references one task counts; a task holds them in memory.
+LINES_PER_TASK = 250_000
+
+
 def repeated_references(lines: DataFrame) -> DataFrame:
-    """References on two or more distinct lines of a side, per reference column."""
-    one = distinct_lines(lines)
+    """References on two or more distinct lines of a side, per reference column.
+
+    The number of tasks follows the number of lines, so that what a task holds doesn't
+    grow. A reference that very many lines carry is counted in shares first.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
     ref_names = F.when(F.col("side") == SIDE_GL, F.array(F.lit("trans_num"), F.lit("external_tx_num"))).otherwise(
         F.array(F.lit("transation_reference"), F.lit("institution_reference"))
     )
-    refs = one.select(
-        "side",
+    refs = lines.select(
+        *LINE,
         "account_key",
+        F.pmod(F.xxhash64(*LINE_KEY), F.lit(tasks)).alias("_share"),
         F.explode(
             F.arrays_zip(ref_names.alias("ref_column"), F.array("reference_1", "reference_2").alias("reference"))
         ).alias("r"),
-    ).select("side", "account_key", "r.ref_column", "r.reference")
-    return (
+    ).select(*LINE, "account_key", "_share", "r.ref_column", "r.reference")
+    key = ["side", "ref_column", "reference"]
+    # Exact repeats of a line are in one share, where they count once.
+    shares = (
         refs.where(F.col("reference").isNotNull())
-        .groupBy("side", "ref_column", "reference")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("account_key").alias("account_count"))
+        .repartition(tasks, *key, "_share")
+        .distinct()
+        .groupBy(*key, "_share", "account_key")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        shares.repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.sum("_lines").alias("line_count"), F.count_distinct("account_key").alias("account_count"))
         .where(F.col("line_count") >= 2)
     )
 

@@ -7,10 +7,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgermatch.operators import ledger
+from ledgermatch.operators import feeds, ledger
 from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule
 from ledgermatch.plans import matching, reports
 from ledgermatch.sources import tables
+from tests.builders import gl_rows, swift_rows
 
 
 def _plan(df) -> str:
@@ -155,3 +156,12 @@ def test_hot_strict_key_is_split_by_skew_join(spark):
                 spark.conf.set(k, v)
     assert n == 400 * 20 + 3000
     assert "skew=true" in plan
+
+
+def test_tasks_that_count_references_follow_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "LINES_PER_TASK", 1, raising=False)
+    rows = [{"trans_num": "A", "entity_id": e} for e in "112"] + [{"trans_num": f"B{i}"} for i in range(60)]
+    gl = gl_rows(spark, rows)
+    found = feeds.repeated_references(tables.feed_lines(gl.unionByName(gl), swift_rows(spark, [{"nostro_account": "1"}])))
+    assert found.rdd.getNumPartitions() >= 60
+    assert [tuple(r) for r in found.collect()] == [("NOSTRO_GL", "trans_num", "A", 3, 2)]
