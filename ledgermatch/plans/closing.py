@@ -51,10 +51,13 @@ def closing_ledger(labelled: DataFrame, corrections: DataFrame, account_map: Dat
         reports.ledger_rows_from_cascade(dated, statement_date, also=("is_correction", "account_name", "value_date_text"))
     )
     status = F.when(F.col("_cancelled"), ledger.REVERSAL).otherwise(F.col("matching_status"))
-    return (
-        entries.join(cancelled.withColumnRenamed("side", "source"), ["source", *_LINE], "left")
+    # Only open entries can be cancelled, so matched ones stay out of the join.
+    is_open = F.col("matching_status") == ledger.UNMATCHED
+    judged = (
+        entries.where(is_open).join(cancelled.withColumnRenamed("side", "source"), ["source", *_LINE], "left")
         .withColumn("matching_status", status).drop("_cancelled")
     )
+    return judged.unionByName(entries.where(~is_open))
 
 
 def open_item_statement(entries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import feeds, ledger
 from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule
-from ledgermatch.plans import matching, reports
+from ledgermatch.plans import closing, matching, reports
 from ledgermatch.sources import tables
 from tests.builders import gl_rows, swift_rows
 
@@ -165,3 +165,11 @@ def test_tasks_that_count_references_follow_the_lines(spark, monkeypatch):
     found = feeds.repeated_references(tables.feed_lines(gl.unionByName(gl), swift_rows(spark, [{"nostro_account": "1"}])))
     assert found.rdd.getNumPartitions() >= 60
     assert [tuple(r) for r in found.collect()] == [("NOSTRO_GL", "trans_num", "A", 3, 2)]
+
+
+def test_matched_entries_stay_out_of_the_reversal_join(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    amap = tables.account_map(spark, folder)
+    labelled = matching.cascade_rows(tables.gl_entries(spark, folder), tables.swift_lines(spark, folder), amap)
+    entries = closing.closing_ledger(labelled, tables.correction_entries(spark, folder), amap, reports.DEFAULT_AS_OF)
+    assert entries._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
