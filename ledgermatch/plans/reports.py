@@ -159,6 +159,10 @@ BRIDGE_COLUMNS = (
 )
 
 
+# What the bridge reads of the cascade's rows.
+BRIDGE_CARRY = (*matching.LABEL_CARRY, "val_settle_date", "value_date")
+
+
 def ledger_rows_from_cascade(labelled: DataFrame, as_of: dt.date = DEFAULT_AS_OF, also: Sequence[str] = ()) -> DataFrame:
     """Consolidated-ledger rows from cascade labels, with the columns named in ``also``.
 
@@ -196,7 +200,7 @@ def with_carry_forward(rows: DataFrame) -> DataFrame:
 
 def ledger_status_from_cascade(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Writes the consolidated ledger built from the cascade's labels and returns it."""
-    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), as_of)
+    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir, carry=BRIDGE_CARRY), as_of)
     path = f"{new_run_dir(spark, 'ledger_status_from_cascade')}/ledger"
     sinks.write_table(rows, path)
     return spark.read.parquet(path).select(*BRIDGE_COLUMNS)
@@ -205,7 +209,7 @@ def ledger_status_from_cascade(spark: SparkSession, data_dir: str, as_of: dt.dat
 def carry_forward_from_cascade(spark: SparkSession, data_dir: str, statement_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The consolidated ledger from the cascade's labels, with breaks dated before
     ``statement_date`` carried forward. Writes the ledger and the account summary over it."""
-    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), statement_date)
+    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir, carry=BRIDGE_CARRY), statement_date)
     out_dir = new_run_dir(spark, "carry_forward_from_cascade")
     sinks.write_table(with_carry_forward(rows), f"{out_dir}/ledger")
     written = spark.read.parquet(f"{out_dir}/ledger").select(*BRIDGE_COLUMNS)
@@ -216,11 +220,11 @@ def carry_forward_from_cascade(spark: SparkSession, data_dir: str, statement_dat
 
 def cascade_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account summary measures computed from the cascade's labels."""
-    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir))
+    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir, carry=BRIDGE_CARRY))
     return ledger.account_summary(rows, amount_type="decimal(38,4)")
 
 
 def cascade_ageing_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ageing of the cascade's open breaks as of ``as_of``."""
-    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir), as_of)
+    rows = ledger_rows_from_cascade(matching.cascade_labels(spark, data_dir, carry=BRIDGE_CARRY), as_of)
     return ledger.ageing_report(rows, amount_type="decimal(38,4)")

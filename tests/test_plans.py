@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import feeds, ledger
@@ -173,3 +174,14 @@ def test_matched_entries_stay_out_of_the_reversal_join(spark, data_root):
     labelled = matching.cascade_rows(tables.gl_entries(spark, folder), tables.swift_lines(spark, folder), amap)
     entries = closing.closing_ledger(labelled, tables.correction_entries(spark, folder), amap, reports.DEFAULT_AS_OF)
     assert entries._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
+@pytest.mark.parametrize("job", [
+    reports.carry_forward_from_cascade,
+])
+def test_jobs_carry_only_what_they_read(spark, data_root, monkeypatch, job):
+    carried = []
+    label = matching.label_cascade
+    monkeypatch.setattr(matching, "label_cascade", lambda *a, carry, **k: carried.extend(carry) or label(*a, carry=carry, **k))
+    job(spark, os.path.join(data_root, "sf0.001"))
+    assert carried and not {"loaded_at", "cash_amt", "amount"} & set(carried)
