@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import feeds, ledger
 from ledgermatch.operators.cascade import DEFAULT_RULES, MatchRule
-from ledgermatch.plans import closing, matching, reports
+from ledgermatch.plans import closing, matching, reports, statements
 from ledgermatch.sources import tables
 from tests.builders import gl_rows, swift_rows
 
@@ -178,6 +178,7 @@ def test_matched_entries_stay_out_of_the_reversal_join(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     reports.carry_forward_from_cascade,
+    statements.currency_statement,
 ])
 def test_jobs_carry_only_what_they_read(spark, data_root, monkeypatch, job):
     carried = []
