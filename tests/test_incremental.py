@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import incremental, matching
@@ -91,6 +93,25 @@ def test_small_delivery_rewrites_few_parts(spark, scratch):
     assert incremental.current_status(spark, table).count() == 200
 
 
+def test_lines_are_shuffled_once_to_be_labelled(spark, data_root, scratch, monkeypatch):
+    written = []
+    one_row_per_key = incremental._one_row_per_key
+    monkeypatch.setattr(incremental, "_one_row_per_key", lambda *a: written.append(one_row_per_key(*a)) or written[-1])
+    incremental.upsert_run(spark, os.path.join(data_root, "sf0.001"), os.path.join(scratch, "status_by_one_shuffle"))
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in written]
+    assert [len(re.findall(r"(?<!Broadcast)Exchange ", plan)) for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("task_rows", [0, 20])
+def test_cells_too_large_for_a_task_get_the_same_labels(spark, data_root, scratch, monkeypatch, task_rows):
+    monkeypatch.setattr(incremental, "TASK_ROWS", task_rows)
+    folder = os.path.join(data_root, "odd")
+    table = incremental.upsert_match_status(spark, folder, [None], os.path.join(scratch, f"status_of_cells_over_{task_rows}"))
+    full = matching.cascade_labels(spark, folder).select(*incremental.STATUS_COLUMNS).dropDuplicates(
+        list(incremental.STATUS_KEY))
+    assert _rows(table) == _rows(full)
+
+
 def test_empty_feeds_give_an_empty_table(spark, scratch):
     for name, rows in (("account_map", mapping_rows(spark, [])), ("gl_entries", gl_rows(spark, [])), ("swift_lines", swift_rows(spark, []))):
         rows.write.parquet(os.path.join(scratch, f"{name}.parquet"))

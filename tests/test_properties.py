@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermatch import SIDE_GL, SIDE_SWIFT
 from ledgermatch.operators.cascade import DEFAULT_RULES, UNMATCHED, label_cascade
@@ -53,6 +54,10 @@ def test_cascade_equals_brute_force(spark, gl, sw):
     want = {(SIDE_GL, i): lab for i, lab in enumerate(want_g)}
     want.update({(SIDE_SWIFT, i): lab for i, lab in enumerate(want_s)})
     assert got == want
+    # Rows of equal amounts may also be labelled group by group.
+    g, s = (df.withColumn("amount_group", F.pmod(F.hash("dc_amount"), F.lit(3))) for df in (g, s))
+    grouped = label_cascade(g, s, carry=("line_no", "amount_group"), group="amount_group", groups=3)
+    assert {(r["side"], r["line_no"]): r["matching_rule"] for r in grouped.collect()} == want
 
 
 # (account, amount text, currency) shared terms plus the three references.
